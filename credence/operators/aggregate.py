@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.functions.columns import finite_or_null
+from credence.session import ensure_wide_codegen
 
 # Statistics of a rollup and their Spark aggregates.  VAR and STD are sample
 # statistics (null below two values); SUM of no values is 0.
@@ -59,26 +60,33 @@ def to_long(wide: DataFrame, keys, cells) -> DataFrame:
 
 def rollup_long(df: DataFrame, key: str, features, stats=ROLLUP_STATS,
                 extra=None, post=None) -> DataFrame:
-    """Per-key statistics of many features in long form.
-
-    ``extra`` is a list of (alias, aggregate, feature, stat) added to the same
-    aggregate; ``post`` maps a value column before unpivoting (for example to
-    null infinite results).
+    """Per-key statistics of many features in long form (key, feature, stat,
+    value).
+
+    Rows are unpivoted first into (key, feature id, value) and aggregated on
+    (key, feature id): the plan has five aggregates whatever the number of
+    features, partial aggregation still runs before the shuffle, and a key
+    with many rows is spread over one group per feature.  ``extra`` is a list
+    of (alias, aggregate, feature, stat) computed per key alongside; ``post``
+    maps each statistic before output (for example to null infinities).
     """
+    ensure_wide_codegen(df.sparkSession)
     items = list(features.items()) if isinstance(features, dict) else [(f, F.col(f)) for f in features]
-    aggs, cells = [], []
-    for i, (feat, expr) in enumerate(items):
-        for s in stats:
-            alias = f"a{i}_{s}"
-            aggs.append(stat_expr(expr, s).alias(alias))
-            cells.append((alias, feat, s))
-    for j, (alias, agg, feat, stat) in enumerate(extra or []):
-        aggs.append(agg.alias(alias))
-        cells.append((alias, feat, stat))
-    wide = df.groupBy(key).agg(*aggs)
-    if post is not None:
-        wide = wide.withColumns({alias: post(F.col(alias)) for alias, _, _ in cells})
-    return to_long(wide, [key], cells)
+    names = [f for f, _ in items]
+    projected = df.select(F.col(key), *[e.cast("double").alias(str(i))
+                                        for i, (_, e) in enumerate(items)])
+    long = projected.unpivot([key], [str(i) for i in range(len(items))], "fid", "v")
+    long = long.withColumn("fid", F.col("fid").cast("int"))
+    agg = long.groupBy(key, "fid").agg(*[stat_expr("v", s).alias(s) for s in stats])
+    feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("fid") + 1)
+    value = (lambda c: post(c)) if post is not None else (lambda c: c)
+    out = agg.select(key, feature.alias("feature"), F.inline(F.array(*[
+        F.struct(F.lit(s).alias("stat"), value(F.col(s).cast("double")).alias("value"))
+        for s in stats])))
+    if extra:
+        per_key = df.groupBy(key).agg(*[a.alias(alias) for alias, a, _, _ in extra])
+        out = out.unionByName(to_long(per_key, [key], [(alias, f, st) for alias, _, f, st in extra]))
+    return out
 
 
 def last_value(column: str, order_cols) -> Column:

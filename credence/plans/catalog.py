@@ -6,13 +6,36 @@ the columns that identify one output row.
 
 from __future__ import annotations
 
-from credence.plans import application, loading
+from credence.plans import (application, bureau, credit_card, installments, loading, overview,
+                            pos_cash, previous)
 
 JOBS = {
     "application_clean": application.application_clean,
     "application_derived_features": application.application_derived_features,
     "label_table_extract": application.label_table_extract,
     "raw_table_load": loading.raw_table_load,
+    "previous_derived_features": previous.previous_derived_features,
+    "one_hot_encode_previous": previous.one_hot_encode_previous,
+    "previous_wide_rollup": previous.previous_wide_rollup,
+    "previous_applicant_rollup": previous.previous_applicant_rollup,
+    "previous_status_group_totals": previous.previous_status_group_totals,
+    "bureau_balance_credit_summary": bureau.bureau_balance_credit_summary,
+    "bureau_credit_derived_features": bureau.bureau_credit_derived_features,
+    "bureau_applicant_rollup": bureau.bureau_applicant_rollup,
+    "pos_monthly_features": pos_cash.pos_monthly_features,
+    "pos_latest_snapshot": pos_cash.pos_latest_snapshot,
+    "pos_cash_applicant_rollup": pos_cash.pos_cash_applicant_rollup,
+    "pos_customer_summary": pos_cash.pos_customer_summary,
+    "pos_loan_profile": pos_cash.pos_loan_profile,
+    "pos_applicant_profile": pos_cash.pos_applicant_profile,
+    "installment_row_features": installments.installment_row_features,
+    "installment_loan_due_summary": installments.installment_loan_due_summary,
+    "installment_applicant_rollup": installments.installment_applicant_rollup,
+    "installment_global_counts": installments.installment_global_counts,
+    "credit_card_monthly_features": credit_card.credit_card_monthly_features,
+    "credit_card_applicant_rollup": credit_card.credit_card_applicant_rollup,
+    "applicant_history_coverage": overview.applicant_history_coverage,
+    "applicant_overview": overview.applicant_overview,
 }
 
 KEYS = {
@@ -20,4 +43,26 @@ KEYS = {
     "application_derived_features": ["SK_ID_CURR"],
     "label_table_extract": ["SK_ID_CURR"],
     "raw_table_load": ["table"],
+    "previous_derived_features": ["SK_ID_PREV"],
+    "one_hot_encode_previous": ["SK_ID_PREV", "dummy"],
+    "previous_wide_rollup": ["SK_ID_CURR", "feature", "stat"],
+    "previous_applicant_rollup": ["SK_ID_CURR"],
+    "previous_status_group_totals": ["SK_ID_PREV"],
+    "bureau_balance_credit_summary": ["SK_ID_BUREAU"],
+    "bureau_credit_derived_features": ["SK_ID_BUREAU"],
+    "bureau_applicant_rollup": ["SK_ID_CURR", "feature", "stat"],
+    "pos_monthly_features": ["SK_ID_PREV", "MONTHS_BALANCE"],
+    "pos_latest_snapshot": ["SK_ID_CURR", "SK_ID_PREV"],
+    "pos_cash_applicant_rollup": ["SK_ID_CURR", "feature", "stat"],
+    "pos_customer_summary": ["SK_ID_CURR"],
+    "pos_loan_profile": ["SK_ID_PREV"],
+    "pos_applicant_profile": ["SK_ID_CURR"],
+    "installment_row_features": None,
+    "installment_loan_due_summary": ["SK_ID_PREV"],
+    "installment_applicant_rollup": ["SK_ID_CURR", "feature", "stat"],
+    "installment_global_counts": None,
+    "credit_card_monthly_features": ["SK_ID_PREV", "MONTHS_BALANCE"],
+    "credit_card_applicant_rollup": ["SK_ID_CURR", "feature", "stat"],
+    "applicant_history_coverage": ["SK_ID_CURR"],
+    "applicant_overview": ["SK_ID_CURR"],
 }

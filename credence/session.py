@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Rollups project a few hundred feature columns before unpivoting them;
+    # keep such stages inside whole-stage code generation.
+    "spark.sql.codegen.maxFields": "4000",
 }
 
 
@@ -39,6 +43,16 @@ def build_session(master: str | None = None, app_name: str = "credence",
     return builder.getOrCreate()
 
 
+WIDE_CODEGEN_FIELDS = 4000
+
+
+def ensure_wide_codegen(spark: SparkSession) -> None:
+    """Raise the code-generation field cap for wide feature projections."""
+    current = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
+    if current < WIDE_CODEGEN_FIELDS:
+        spark.conf.set("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
