@@ -130,39 +130,45 @@ FLOAT32_MAX = 3.4028234663852886e38
 def narrowing_plan(df: DataFrame, table_name: str = "") -> DataFrame:
     """Smallest type whose range strictly contains each numeric column.
 
-    One aggregate over the table gives every column's min and max; the
-    decision is a projection over that single row, unpivoted to one row per
-    column.  An all-null column keeps its type.
+    Integer and floating columns are unpivoted separately (each keeps an
+    exact value type) and one grouped min/max gives every column's range;
+    the decision is a projection over one row per column.  An all-null
+    column keeps its type.
     """
-    cols = [f for f in df.schema.fields if isinstance(f.dataType, INTEGRAL_TYPES + FLOATING_TYPES)]
-    if not cols:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, input_type string, "
-                "min_value double, max_value double, narrow_type string")
-    aggs = []
-    for f in cols:
-        aggs += [F.min(f.name).alias(f"mn{len(aggs)}"), F.max(f.name).alias(f"mx{len(aggs)}")]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(cols):
-        mn, mx = F.col(f"mn{2 * i}"), F.col(f"mx{2 * i}")
-        own = f.dataType.simpleString()
-        if isinstance(f.dataType, INTEGRAL_TYPES):
-            choice = F.lit(own)
-            for tname, lo, hi in reversed(INTEGER_RANGES):
-                choice = F.when((mn > F.lit(lo)) & (mx < F.lit(hi)), F.lit(tname)).otherwise(choice)
-            choice = F.when(mn.isNull(), F.lit(own)).otherwise(choice)
-        else:
-            inside = (mn.cast("double") > -FLOAT32_MAX) & (mx.cast("double") < FLOAT32_MAX)
-            choice = (F.when(mn.isNull(), F.lit(own))
-                       .when(inside, F.lit("float")).otherwise(F.lit("double")))
-        rows.append(F.struct(F.lit(table_name).alias("table_name"),
-                             F.lit(f.name).alias("column_name"),
-                             F.lit(own).alias("input_type"),
-                             mn.cast("double").alias("min_value"),
-                             mx.cast("double").alias("max_value"),
-                             choice.alias("narrow_type")))
-    return stats.select(F.inline(F.array(*rows)))
+    from credence.operators.profile import unpivot_values
+
+    spark = df.sparkSession
+    fields = [f for f in df.schema.fields if isinstance(f.dataType, INTEGRAL_TYPES + FLOATING_TYPES)]
+    schema = ("table_name string, column_name string, input_type string, "
+              "min_value double, max_value double, narrow_type string")
+    if not fields:
+        return spark.createDataFrame([], schema)
+    parts = []
+    for kind, cast in ((INTEGRAL_TYPES, "bigint"), (FLOATING_TYPES, "double")):
+        cols = [f.name for f in fields if isinstance(f.dataType, kind)]
+        if cols:
+            parts.append(unpivot_values(df, cols, cast=cast)
+                         .groupBy("column_name").agg(F.min("x").cast("double").alias("mn"),
+                                                     F.max("x").cast("double").alias("mx"),
+                                                     F.min("x").cast("decimal(20,0)").alias("imn"),
+                                                     F.max("x").cast("decimal(20,0)").alias("imx")))
+    stats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    types = spark.createDataFrame([(f.name, f.dataType.simpleString(),
+                                    isinstance(f.dataType, INTEGRAL_TYPES)) for f in fields],
+                                  "column_name string, input_type string, integral boolean")
+    j = types.join(stats, "column_name", "left")
+    imn, imx = F.col("imn"), F.col("imx")
+    int_choice = F.col("input_type")
+    for tname, lo, hi in reversed(INTEGER_RANGES):
+        int_choice = F.when((imn > F.lit(lo).cast("decimal(20,0)"))
+                            & (imx < F.lit(hi).cast("decimal(20,0)")), F.lit(tname)).otherwise(int_choice)
+    inside = (F.col("mn") > -FLOAT32_MAX) & (F.col("mx") < FLOAT32_MAX)
+    float_choice = F.when(inside, F.lit("float")).otherwise(F.lit("double"))
+    choice = (F.when(F.col("mn").isNull(), F.col("input_type"))
+               .when(F.col("integral"), int_choice).otherwise(float_choice))
+    return j.select(F.lit(table_name).alias("table_name"), "column_name", "input_type",
+                    F.col("mn").alias("min_value"), F.col("mx").alias("max_value"),
+                    choice.alias("narrow_type"))
 
 
 def apply_narrowing(df: DataFrame, plan_rows) -> DataFrame:

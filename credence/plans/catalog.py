@@ -6,8 +6,8 @@ the columns that identify one output row.
 
 from __future__ import annotations
 
-from credence.plans import (application, bureau, credit_card, installments, loading, overview,
-                            pos_cash, previous)
+from credence.plans import (application, bureau, credit_card, filters, installments, loading,
+                            overview, pos_cash, previous, profiling)
 
 JOBS = {
     "application_clean": application.application_clean,
@@ -36,6 +36,26 @@ JOBS = {
     "credit_card_applicant_rollup": credit_card.credit_card_applicant_rollup,
     "applicant_history_coverage": overview.applicant_history_coverage,
     "applicant_overview": overview.applicant_overview,
+    "column_profile": profiling.column_profile,
+    "duplicate_row_count": profiling.duplicate_row_count,
+    "numeric_describe": profiling.numeric_describe,
+    "value_frequencies": profiling.value_frequencies,
+    "equal_width_histogram": profiling.equal_width_histogram,
+    "box_stats_by_label": profiling.box_stats_by_label,
+    "density_by_label": profiling.density_by_label,
+    "category_by_label": profiling.category_by_label,
+    "flag_count_distribution": profiling.flag_count_distribution,
+    "winsorize_snapshot": profiling.winsorize_snapshot,
+    "schema_narrowing": profiling.schema_narrowing,
+    "dummy_column_names": profiling.dummy_column_names,
+    "approx_quantile_bin_edges": profiling.approx_quantile_bin_edges,
+    "approx_describe_payments": profiling.approx_describe_payments,
+    "approx_distinct_categories": profiling.approx_distinct_categories,
+    "constant_feature_filter": filters.constant_feature_filter,
+    "missing_share_filter": filters.missing_share_filter,
+    "numeric_variance_filter": filters.numeric_variance_filter,
+    "category_share_variance_filter": filters.category_share_variance_filter,
+    "correlation_filter": filters.correlation_filter,
 }
 
 KEYS = {
@@ -65,4 +85,24 @@ KEYS = {
     "credit_card_applicant_rollup": ["SK_ID_CURR", "feature", "stat"],
     "applicant_history_coverage": ["SK_ID_CURR"],
     "applicant_overview": ["SK_ID_CURR"],
+    "column_profile": ["table_name", "column_name"],
+    "duplicate_row_count": ["table_name"],
+    "numeric_describe": ["column_name"],
+    "value_frequencies": ["table_name", "column_name", "value"],
+    "equal_width_histogram": ["column_name", "bin"],
+    "box_stats_by_label": ["column_name", "TARGET"],
+    "density_by_label": ["column_name", "TARGET", "point"],
+    "category_by_label": ["NAME_CONTRACT_STATUS", "TARGET"],
+    "flag_count_distribution": ["measure", "count_value"],
+    "winsorize_snapshot": ["SK_ID_PREV", "column_name"],
+    "schema_narrowing": ["table_name", "column_name"],
+    "dummy_column_names": ["table_name", "source_column", "value"],
+    "approx_quantile_bin_edges": ["column_name", "k"],
+    "approx_describe_payments": ["column_name"],
+    "approx_distinct_categories": ["column_name"],
+    "constant_feature_filter": ["candidate"],
+    "missing_share_filter": ["column_name"],
+    "numeric_variance_filter": ["column_name"],
+    "category_share_variance_filter": ["column_name"],
+    "correlation_filter": ["column_name"],
 }
