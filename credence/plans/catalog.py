@@ -7,7 +7,7 @@ the columns that identify one output row.
 from __future__ import annotations
 
 from credence.plans import (application, bureau, credit_card, filters, installments, loading,
-                            overview, pos_cash, previous, profiling)
+                            modeling, overview, pos_cash, previous, profiling, scoring)
 
 JOBS = {
     "application_clean": application.application_clean,
@@ -56,6 +56,24 @@ JOBS = {
     "numeric_variance_filter": filters.numeric_variance_filter,
     "category_share_variance_filter": filters.category_share_variance_filter,
     "correlation_filter": filters.correlation_filter,
+    "quantile_bin_edges": scoring.quantile_bin_edges,
+    "woe_score_fit": scoring.woe_score_fit,
+    "woe_score_apply": scoring.woe_score_apply,
+    "quantile_information_value": scoring.quantile_information_value,
+    "monotone_quantile_bins": scoring.monotone_quantile_bins,
+    "category_risk_groups": scoring.category_risk_groups,
+    "impute_and_standardize": scoring.impute_and_standardize,
+    "single_feature_gini": scoring.single_feature_gini,
+    "score_classification_report": scoring.score_classification_report,
+    "balanced_class_weights": scoring.balanced_class_weights,
+    "stratified_folds": scoring.stratified_folds,
+    "logistic_fit": modeling.logistic_fit,
+    "logistic_cross_validation": modeling.logistic_cross_validation,
+    "logistic_score": modeling.logistic_score,
+    "forest_importance_selection": modeling.forest_importance_selection,
+    "boosted_importance_selection": modeling.boosted_importance_selection,
+    "split_count_selection": modeling.split_count_selection,
+    "top_features": modeling.top_features,
 }
 
 KEYS = {
@@ -105,4 +123,22 @@ KEYS = {
     "numeric_variance_filter": ["column_name"],
     "category_share_variance_filter": ["column_name"],
     "correlation_filter": ["column_name"],
+    "quantile_bin_edges": ["feature", "bin_index"],
+    "woe_score_fit": ["feature", "level"],
+    "woe_score_apply": ["SK_ID_CURR", "feature"],
+    "quantile_information_value": ["feature", "bin"],
+    "monotone_quantile_bins": ["feature", "run_index"],
+    "category_risk_groups": ["column", "category"],
+    "impute_and_standardize": ["SK_ID_CURR", "feature"],
+    "single_feature_gini": ["feature"],
+    "score_classification_report": ["label"],
+    "balanced_class_weights": ["TARGET"],
+    "stratified_folds": ["SK_ID_CURR"],
+    "logistic_fit": ["feature"],
+    "logistic_cross_validation": ["fold"],
+    "logistic_score": ["SK_ID_CURR"],
+    "forest_importance_selection": ["feature"],
+    "boosted_importance_selection": ["feature"],
+    "split_count_selection": ["feature"],
+    "top_features": ["rank"],
 }
