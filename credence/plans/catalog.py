@@ -6,7 +6,7 @@ the columns that identify one output row.
 
 from __future__ import annotations
 
-from credence.plans import (application, bureau, credit_card, filters, installments, loading,
+from credence.plans import (application, bureau, credit_card, feature_jobs, filters, installments, loading,
                             modeling, overview, pos_cash, previous, profiling, scoring)
 
 JOBS = {
@@ -74,6 +74,15 @@ JOBS = {
     "boosted_importance_selection": modeling.boosted_importance_selection,
     "split_count_selection": modeling.split_count_selection,
     "top_features": modeling.top_features,
+    "application_feature_job": feature_jobs.application_feature_job,
+    "bureau_feature_job": feature_jobs.bureau_feature_job,
+    "previous_feature_job": feature_jobs.previous_feature_job,
+    "pos_cash_feature_job": feature_jobs.pos_cash_feature_job,
+    "installment_feature_job": feature_jobs.installment_feature_job,
+    "credit_card_feature_job": feature_jobs.credit_card_feature_job,
+    "optimal_binning_fit": feature_jobs.optimal_binning_fit,
+    "binned_woe_transform": feature_jobs.binned_woe_transform,
+    "information_value_selection": feature_jobs.information_value_selection,
 }
 
 KEYS = {
@@ -141,4 +150,13 @@ KEYS = {
     "boosted_importance_selection": ["feature"],
     "split_count_selection": ["feature"],
     "top_features": ["rank"],
+    "application_feature_job": ["SK_ID_CURR", "feature"],
+    "bureau_feature_job": ["SK_ID_CURR", "feature"],
+    "previous_feature_job": ["SK_ID_CURR", "feature"],
+    "pos_cash_feature_job": ["SK_ID_CURR", "feature"],
+    "installment_feature_job": ["SK_ID_CURR", "feature"],
+    "credit_card_feature_job": ["SK_ID_CURR", "feature"],
+    "optimal_binning_fit": ["source", "feature", "bin"],
+    "binned_woe_transform": ["source", "SK_ID_CURR", "feature"],
+    "information_value_selection": ["source", "feature"],
 }
