@@ -6,8 +6,11 @@ the columns that identify one output row.
 
 from __future__ import annotations
 
+from credence.streaming import feeds
+from credence.plans import rollup_upsert
 from credence.plans import (application, bureau, credit_card, feature_jobs, filters, installments, loading,
-                            modeling, overview, pos_cash, previous, profiling, scoring)
+                            modeling, overview, pos_cash, previous, profiling, scoring,
+                            training)
 
 JOBS = {
     "application_clean": application.application_clean,
@@ -83,6 +86,13 @@ JOBS = {
     "optimal_binning_fit": feature_jobs.optimal_binning_fit,
     "binned_woe_transform": feature_jobs.binned_woe_transform,
     "information_value_selection": feature_jobs.information_value_selection,
+    "feature_table_assembly": training.feature_table_assembly,
+    "train_and_score": training.train_and_score,
+    "installment_stream_loan_totals": feeds.installment_stream_loan_totals,
+    "pos_stream_latest_status": feeds.pos_stream_latest_status,
+    "bureau_balance_stream_status_counts": feeds.bureau_balance_stream_status_counts,
+    "card_stream_overlimit_alerts": feeds.card_stream_overlimit_alerts,
+    "previous_rollup_upsert": rollup_upsert.previous_rollup_upsert,
 }
 
 KEYS = {
@@ -159,4 +169,11 @@ KEYS = {
     "optimal_binning_fit": ["source", "feature", "bin"],
     "binned_woe_transform": ["source", "SK_ID_CURR", "feature"],
     "information_value_selection": ["source", "feature"],
+    "feature_table_assembly": ["SK_ID_CURR"],
+    "train_and_score": ["SK_ID_CURR"],
+    "installment_stream_loan_totals": ["SK_ID_PREV"],
+    "pos_stream_latest_status": ["SK_ID_CURR", "SK_ID_PREV"],
+    "bureau_balance_stream_status_counts": ["SK_ID_BUREAU"],
+    "card_stream_overlimit_alerts": ["SK_ID_PREV", "MONTHS_BALANCE"],
+    "previous_rollup_upsert": ["SK_ID_CURR"],
 }
