@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.functions.columns import flag, safe_ratio
 from credence.operators.aggregate import ROLLUP_STATS, rollup_long, share_of
 from credence.operators.clean import numeric_columns
 from credence.operators.encode import fit_one_hot, one_hot_features
-from credence.operators.windows import trailing_mean
+from credence.operators.ranking import running_sums
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -48,6 +48,28 @@ CREDIT_FEATURES = [x for x in DERIVED if x not in ("CREDIT_TO_ANNUITY_RATIO",
                                                    "BUREAU_CREDIT_ENDDATE_DIFF")]
 
 
+def trailing_credit_mean(bureau: DataFrame, n: int) -> DataFrame:
+    """Mean DAYS_CREDIT over each credit and the n-1 credits before it in
+    the applicant's (DAYS_CREDIT, SK_ID_BUREAU) order; null until n credits
+    exist.
+
+    Instead of a window over the applicant (one task per applicant), ranks
+    and prefix sums come from bucketed running sums, and the sum n rows
+    back is an equi-join on (applicant, rank - n + 1): a heavy applicant is
+    spread over many join keys.
+    """
+    base = bureau.select(KEY, CREDIT, F.col("DAYS_CREDIT").cast("double").alias("d"),
+                         F.lit(1).alias("one"))
+    ranked = running_sums(base, [KEY], ["d", CREDIT], ["one", "d"])
+    ranked = ranked.select(KEY, CREDIT, F.col("one_before").alias("rank"), "d",
+                           F.col("d_before").alias("before"))
+    back = ranked.select(KEY, (F.col("rank") + (n - 1)).alias("rank"),
+                         F.col("before").alias("before_start"))
+    j = ranked.join(back, [KEY, "rank"], "left")
+    total = F.col("before") + F.col("d") - F.col("before_start")
+    return j.select(CREDIT, F.when(F.col("rank") >= n - 1, total / n).alias("BUREAU_AVG_LOAN_12M"))
+
+
 def derive_credit_features(bureau: DataFrame) -> DataFrame:
     """Per-credit features plus applicant-level history statistics.
 
@@ -75,8 +97,7 @@ def derive_credit_features(bureau: DataFrame) -> DataFrame:
         F.avg("DAYS_CREDIT").alias("DAYS_CREDIT_mean"),
         F.max_by("DAYS_CREDIT", F.struct("DAYS_CREDIT", CREDIT)).alias("last_DAYS_CREDIT"))
     out = out.join(per_applicant, KEY, "left")
-    w = Window.partitionBy(KEY).orderBy("DAYS_CREDIT", CREDIT)
-    out = out.withColumn("BUREAU_AVG_LOAN_12M", trailing_mean("DAYS_CREDIT", w, 12))
+    out = out.join(trailing_credit_mean(bureau, 12), CREDIT, "left")
     share = bureau.agg(F.avg(flag(c("AMT_CREDIT_SUM_DEBT") > 0.5 * c("AMT_CREDIT_SUM")).cast("double"))
                        .alias("BUREAU_PCT_HIGH_DEBT_RATIO"))
     return out.crossJoin(F.broadcast(share))
