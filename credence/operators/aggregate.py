@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.functions.columns import finite_or_null
+from credence.functions.sql import ident, literal
 from credence.session import ensure_wide_codegen
 
 # Statistics of a rollup and their Spark aggregates.  VAR and STD are sample
@@ -66,19 +67,19 @@ def rollup_long(df: DataFrame, key: str, features, stats=ROLLUP_STATS,
     Rows are unpivoted first into (key, feature id, value) and aggregated on
     (key, feature id): the plan has five aggregates whatever the number of
     features, partial aggregation still runs before the shuffle, and a key
-    with many rows is spread over one group per feature.  ``extra`` is a list
-    of (alias, aggregate, feature, stat) computed per key alongside; ``post``
-    maps each statistic before output (for example to null infinities).
+    with many rows is spread over one group per feature.  ``features`` maps
+    a name to SQL text (or is a list of column names).  ``extra`` is a list
+    of (alias, aggregate, feature, stat) computed per key alongside;
+    ``post`` maps each statistic before output (for example to null
+    infinities).
     """
     ensure_wide_codegen(df.sparkSession)
-    items = list(features.items()) if isinstance(features, dict) else [(f, F.col(f)) for f in features]
+    items = list(features.items()) if isinstance(features, dict) else [(f, ident(f)) for f in features]
     names = [f for f, _ in items]
-    projected = df.select(F.col(key), *[e.cast("double").alias(str(i))
-                                        for i, (_, e) in enumerate(items)])
-    long = projected.unpivot([key], [str(i) for i in range(len(items))], "fid", "v")
-    long = long.withColumn("fid", F.col("fid").cast("int"))
+    args = ", ".join(f"{i}, CAST({e} AS DOUBLE)" for i, (_, e) in enumerate(items))
+    long = df.select(F.col(key), F.expr(f"stack({len(items)}, {args}) AS (fid, v)"))
     agg = long.groupBy(key, "fid").agg(*[stat_expr("v", s).alias(s) for s in stats])
-    feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("fid") + 1)
+    feature = F.expr("element_at(array(" + ", ".join(literal(n) for n in names) + "), fid + 1)")
     value = (lambda c: post(c)) if post is not None else (lambda c: c)
     out = agg.select(key, feature.alias("feature"), F.inline(F.array(*[
         F.struct(F.lit(s).alias("stat"), value(F.col(s).cast("double")).alias("value"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credence.functions.columns import INF, finite_or_null, null_if_in
+from credence.functions.columns import INF, finite_or_null
+from credence.functions.sql import ident, literal, project
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -47,19 +48,22 @@ def mask_days(df: DataFrame, token: str = "DAYS") -> DataFrame:
     Day offsets are negative in the past; 0 and the 365243 "never" marker
     carry no date.
     """
-    cols = [c for c in columns_containing(df, token)
-            if isinstance(df.schema[c].dataType, NUMERIC_TYPES)]
-    return df.withColumns({c: F.when(F.col(c) < 0, F.col(c)) for c in cols}) if cols else df
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    cols = [c for c in schema if token in c and isinstance(schema[c], NUMERIC_TYPES)]
+    return project(df, {c: f"CASE WHEN {ident(c)} < 0 THEN {ident(c)} END" for c in cols}) if cols else df
 
 
 def null_sentinels(df: DataFrame, tokens=APPLICATION_SENTINELS, columns=None) -> DataFrame:
     cols = columns if columns is not None else string_columns(df)
-    return df.withColumns({c: null_if_in(c, tokens) for c in cols}) if cols else df
+    listed = ", ".join(literal(t) for t in tokens)
+    return project(df, {c: f"CASE WHEN {ident(c)} IN ({listed}) THEN NULL ELSE {ident(c)} END"
+                        for c in cols}) if cols else df
 
 
 def null_infinite(df: DataFrame, columns=None) -> DataFrame:
     cols = columns if columns is not None else floating_columns(df)
-    return df.withColumns({c: finite_or_null(c) for c in cols}) if cols else df
+    return project(df, {c: f"CASE WHEN abs({ident(c)}) < double('inf') THEN {ident(c)} END"
+                        for c in cols}) if cols else df
 
 
 def cap_infinite(df: DataFrame, columns) -> DataFrame:

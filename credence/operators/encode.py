@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credence.functions.sql import ident, literal
 from credence.operators.aggregate import distinct_values
 
 
@@ -39,6 +40,18 @@ def dummy_expr(column: str, value) -> Column:
     return hit.cast("int")
 
 
+def dummy_sql(column: str, value) -> str:
+    c = ident(column)
+    if value is None:
+        return f"CAST({c} IS NULL AS INT)"
+    return f"CAST(coalesce({c} = {literal(value)}, false) AS INT)"
+
+
+def one_hot_sql(vocabulary: dict[str, list], nan_column: bool = True) -> dict[str, str]:
+    """Dummy name -> 0/1 SQL expression (cheap to build for wide vocabularies)."""
+    return {name: dummy_sql(col, v) for name, col, v in dummy_specs(vocabulary, nan_column)}
+
+
 def fit_one_hot(df: DataFrame, columns) -> dict[str, list]:
     return distinct_values(df, columns)
 

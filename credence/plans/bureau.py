@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from credence.functions.columns import flag, safe_ratio
 from credence.operators.aggregate import ROLLUP_STATS, rollup_long, share_of
 from credence.operators.clean import numeric_columns
-from credence.operators.encode import fit_one_hot, one_hot_features
+from credence.functions.sql import ident, project
+from credence.operators.encode import fit_one_hot, one_hot_sql
 from credence.operators.ranking import running_sums
 from credence.sources.tables import read_table
 
@@ -120,14 +121,14 @@ def credit_level_table(spark: SparkSession, base_dir: str, encode=("CREDIT_ACTIV
     summary = balance_summary(read_table(spark, base_dir, "bureau_balance"))
     table = derived.join(summary, CREDIT, "left")
     vocab = fit_one_hot(bureau, list(encode))
-    return table.withColumns(one_hot_features(vocab)), vocab
+    return project(table, one_hot_sql(vocab)), vocab
 
 
 def bureau_rollup_features(table: DataFrame, vocab) -> dict:
-    dummy_names = set(one_hot_features(vocab))
-    numeric = [c for c in numeric_columns(table, exclude=(KEY, CREDIT)) if c not in dummy_names]
-    features = {c: F.col(c) for c in numeric}
-    features.update({name: F.col(f"`{name}`") for name in one_hot_features(vocab)})
+    dummy_names = list(one_hot_sql(vocab))
+    numeric = [c for c in numeric_columns(table, exclude=(KEY, CREDIT)) if c not in set(dummy_names)]
+    features = {c: ident(c) for c in numeric}
+    features.update({name: ident(name) for name in dummy_names})
     return features
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from credence.functions.columns import flag, ieee_ratio
 from credence.operators.aggregate import ROLLUP_STATS, latest_snapshot, mode_value, rollup_long
 from credence.operators.clean import cap_infinite, numeric_columns
-from credence.operators.encode import fit_one_hot, one_hot_features
+from credence.functions.sql import ident
+from credence.operators.encode import fit_one_hot, one_hot_sql
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -81,14 +82,14 @@ def pos_cash_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     pos = load_pos(spark, base_dir)
     monthly = derive_monthly_features(distinct_months(pos))
     vocab = fit_one_hot(pos, [STATUS])
-    features = {f"POS_{c}": F.col(c) for c in numeric_columns(monthly, exclude=(LOAN, KEY))}
-    features.update({f"POS_{n}": e for n, e in one_hot_features(vocab).items()})
+    features = {f"POS_{c}": ident(c) for c in numeric_columns(monthly, exclude=(LOAN, KEY))}
+    features.update({f"POS_{n}": e for n, e in one_hot_sql(vocab).items()})
     month_part = rollup_long(monthly, KEY, features, ROLLUP_STATS)
 
     snap = snapshot_flags(snapshots(pos))
     snap_cols = numeric_columns(snapshots(pos), exclude=(LOAN, KEY)) + ["COMPLETED_FLAG",
                                                                         "OVERDUE_FLAG"]
-    snap_features = {f"POS_FILTER_{c}": F.col(c) for c in snap_cols}
+    snap_features = {f"POS_FILTER_{c}": ident(c) for c in snap_cols}
     extra = [("completed", F.sum("COMPLETED_FLAG"), "COMPLETED_COUNT", "SUM"),
              ("overdue", F.sum("OVERDUE_FLAG"), "OVERDUE_COUNT", "SUM")]
     snap_part = rollup_long(snap, KEY, snap_features, ROLLUP_STATS, extra=extra)

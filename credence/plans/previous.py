@@ -10,7 +10,8 @@ from credence.functions.columns import (category_cross, days_to_years_floor, fla
                                         missing_flag, safe_ratio)
 from credence.operators.aggregate import ROLLUP_STATS, rollup_long
 from credence.operators.clean import PREVIOUS_SENTINELS, numeric_columns, null_sentinels, string_columns
-from credence.operators.encode import fit_one_hot, one_hot_features, one_hot_long
+from credence.functions.sql import ident
+from credence.operators.encode import fit_one_hot, one_hot_long, one_hot_sql
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -78,7 +79,7 @@ def one_hot_encode_previous(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def wide_feature_map(df: DataFrame):
     """Numeric, derived and one-hot features of earlier applications."""
-    numeric = {c: F.col(c) for c in numeric_columns(df, exclude=(LOAN, KEY))}
+    numeric = {c: ident(c) for c in numeric_columns(df, exclude=(LOAN, KEY))}
     vocab = fit_one_hot(df, string_columns(df))
     return numeric, vocab
 
@@ -90,7 +91,7 @@ def previous_wide_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     df = derive_previous_features(load_previous(spark, base_dir))
     numeric, vocab = wide_feature_map(df)
     features = dict(numeric)
-    features.update(one_hot_features(vocab))
+    features.update(one_hot_sql(vocab))
     extra = []
     for i, (label, status) in enumerate(STATUSES.items()):
         latest = F.max_by((F.col(STATUS) == F.lit(status)).cast("int"), F.col(LOAN))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from credence.functions.sql import ident, project
 from credence.sources.schemas import KEY_COLUMNS, RAW_TABLES, TABLE_SCHEMAS
 
 
@@ -37,12 +38,12 @@ def check_schema(df: DataFrame, name: str) -> None:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Floating NaN becomes SQL NULL so that every aggregate skips it."""
-    floating = [f.name for f in df.schema.fields
-                if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    fields = df.schema.fields
+    floating = [f for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     if not floating:
         return df
-    return df.withColumns({
-        c: F.nanvl(F.col(c), F.lit(None).cast(df.schema[c].dataType)) for c in floating})
+    return project(df, {f.name: f"CASE WHEN isnan({ident(f.name)}) THEN NULL ELSE {ident(f.name)} END"
+                        for f in floating})
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
