@@ -34,23 +34,18 @@ def inline_of(structs) -> str:
 
 
 def project(df, exprs: dict, keep: bool = True):
-    """Select columns given as SQL text in one expression.
+    """Select columns given as SQL text in one ``selectExpr`` call.
 
     ``exprs`` maps an output name to SQL; with ``keep`` every other column
-    of ``df`` is carried in place and new names are appended.  The whole
-    projection is one ``named_struct`` that the optimizer unpacks, so a
-    projection of hundreds of columns costs a few calls to build.
+    of ``df`` is carried in place and new names are appended.  Building a
+    projection of hundreds of columns costs one call per column instead of
+    one per operator.
     """
-    fields = []
     if keep:
-        for c in df.columns:
-            fields.append((c, exprs.get(c, ident(c))))
+        fields = [(c, exprs.get(c, ident(c))) for c in df.columns]
         fields += [(n, e) for n, e in exprs.items() if n not in df.columns]
     else:
         fields = list(exprs.items())
     if not fields:
         return df
-    from pyspark.sql import functions as F
-
-    struct = "named_struct(" + ", ".join(f"{literal(n)}, {e}" for n, e in fields) + ")"
-    return df.select(F.expr(struct).alias("__p")).select("__p.*")
+    return df.selectExpr(*[e if e == ident(n) else f"{e} AS {ident(n)}" for n, e in fields])
