@@ -1,4 +1,4 @@
-"""Reference SQL that states what some jobs return.
+"""Expected-result SQL that states what some jobs return.
 
 Each ``<job>.sql`` file beside the plan modules is DuckDB SQL over the raw
 tables registered as views under their own names.  The SQL is a test of the

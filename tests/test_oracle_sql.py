@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return exactly what the SQL states, on
+"""Every job with expected-result SQL must return exactly what the SQL states, on
 the regular tables and on the small tables with nulls and repeated rows."""
 
 import os
