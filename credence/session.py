@@ -53,6 +53,27 @@ def ensure_wide_codegen(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
 
 
+class default_codegen:
+    """Within the block, whole-stage code generation keeps Spark's default
+    field cap, so a matrix of many hundreds of columns is projected by split
+    generated methods rather than one huge compiled method."""
+
+    def __init__(self, spark: SparkSession, fields: int = 100):
+        self.spark, self.fields, self.saved = spark, fields, None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.codegen.maxFields", None)
+        self.spark.conf.set("spark.sql.codegen.maxFields", str(self.fields))
+        return self
+
+    def __exit__(self, *exc):
+        if self.saved is None:
+            self.spark.conf.unset("spark.sql.codegen.maxFields")
+        else:
+            self.spark.conf.set("spark.sql.codegen.maxFields", self.saved)
+        return False
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
