@@ -17,9 +17,10 @@ from credence.sources.tables import read_table
 KEY = "SK_ID_CURR"
 LOAN = "SK_ID_PREV"
 STATUS = "NAME_CONTRACT_STATUS"
-# Contract statuses whose latest occurrence and share become features.
+# Contract statuses whose latest occurrence becomes a feature named
+# PREV_LASTEST_<status>.
 STATUSES = {"Approved": "Approved", "Refused": "Refused", "Canceled": "Canceled",
-            "Unused": "Unused offer"}
+            "Unused offer": "Unused offer"}
 
 
 def load_previous(spark: SparkSession, base_dir: str) -> DataFrame:
