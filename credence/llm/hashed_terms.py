@@ -28,7 +28,8 @@ class Characters:
     """The characters of texts laid end to end, each text between two spaces."""
 
     def __init__(self, texts: list[str], word_character):
-        joined = " " + " ".join(texts) + " "
+        # The last spaces leave room for an n-gram after the last character.
+        joined = " " + " ".join(texts) + " " * 8
         self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         lengths = np.array([len(t) + 1 for t in texts])
         self.begin = np.cumsum(lengths) - lengths
