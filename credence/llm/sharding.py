@@ -42,7 +42,7 @@ def initial_map(slot_bytes: list[int], shards: int) -> SlotMap:
     return SlotMap(1, tuple(shard_of))
 
 
-def rebalanced(old: SlotMap, slot_bytes: list[int], shards: int, tolerance: float = 0.01) -> SlotMap:
+def rebalanced(old: SlotMap, slot_bytes: list[int], shards: int, tolerance: float = 0.05) -> SlotMap:
     """The next version, for new sizes or another number of shards.
 
     Slots leave shards that no longer exist, then move from the heaviest to the
