@@ -13,7 +13,6 @@ import base64
 import hashlib
 import heapq
 import os
-import re
 from functools import lru_cache
 from itertools import chain
 
@@ -23,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from credence.llm.texts import documents, map_texts
+from credence.llm.word_cache import WordCache
 
 #: How the vocabulary's authors split text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,9 +40,6 @@ NEW_LETTERS = """
 """
 NEW_NUMBERS = "11de0-11de9 1246f 12475-1247f 12550-12686 16ff4-16ff6"
 
-#: A space before a visible character.
-WORD_START = re.compile(r" (?=\S)")
-
 NONE = np.int32(2 ** 31 - 1)
 #: Pieces above so many bytes merge over a heap, in n log n steps.
 LONG_PIECE = 1024
@@ -116,27 +113,18 @@ class ByteBpe:
         self.begin = np.cumsum(self.length) - self.length
         self.bytes = np.frombuffer(b"".join(ordered), np.uint8)
         self.split = _splitter(PATTERN).findall
-        self.known: dict[str, bytes] = {}
-        self.remembered = 0
+        self.words = WordCache(self._encode_words, REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        # No piece spans a space that a visible character follows, so each
-        # word is split and merged the first time it is seen only.
-        rows = [WORD_START.sub("\0 ", text).split("\0") if "\0" not in text else [text]
-                for text in texts]
-        if self.remembered > REMEMBERED:
-            self.known.clear()
-            self.remembered = 0
-        words = list(set(chain.from_iterable(rows)).difference(self.known))
+        return self.words.encode_texts(texts)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         pieces = [(word,) if word.isalpha() or word[1:].isalpha() and word[0] == " "
                   else self.split(word) for word in words]
         distinct = list(set(chain.from_iterable(pieces)))
         merged = dict(zip(distinct, self.merge([piece.encode() for piece in distinct])))
-        self.known.update((word, b"".join(map(merged.__getitem__, row)))
-                          for word, row in zip(words, pieces))
-        self.remembered += sum(map(len, words))
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        return [b"".join(map(merged.__getitem__, row)) for row in pieces]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that a sequence of ids stands for."""

@@ -30,7 +30,7 @@ THRESHOLD = 0.3
 #: Documents in one step of the descent.
 BATCH = 32
 #: Texts are hashed in groups of about so many bytes.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from credence.sources.tables import table_path
 
 #: A task works on so many bytes of text at a time, unless one text is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ the writer safe against lost executors, and any store that Spark reads will do.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from credence.llm.texts import documents, id_and_text, slices
+from credence.llm.word_cache import WordCache
 from credence.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -35,18 +35,21 @@ END_ID = 2
 #: Lengths of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-#: A space before a visible character; no token spans it.
-WORD_START = re.compile(r" (?=\S)")
 #: Characters of distinct words that a task remembers before it starts afresh.
 REMEMBERED = 4_000_000
 
 
 def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
     """Encode ids (unsigned 32-bit) as frequency table, control and data bytes."""
-    table, place, count = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < 1 << 20:
+        count = np.bincount(ids)
+        table, place = np.flatnonzero(count), ids
+        count = count[table]
+    else:
+        table, place, count = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
+    rank = np.zeros(int(place.max()) + 1 if len(place) else 0, "<u4")
+    rank[table[order] if place is ids else order] = np.arange(len(order))
     ranks = rank[place]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
@@ -76,40 +79,32 @@ class WordEncoder:
         # A byte-level token has one character for each byte.
         size = self.tokenizer.get_vocab_size()
         self.size = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.known: dict[str, bytes] = {}
-        self.remembered = 0
+        self.words = WordCache(self._encode_words, REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        rows = [WORD_START.sub("\0 ", text).split("\0") if "\0" not in text else [text]
-                for text in texts]
-        if self.remembered > REMEMBERED:
-            self.known.clear()
-            self.remembered = 0
-        new = list(set(chain.from_iterable(rows)).difference(self.known))
-        self.remembered += sum(map(len, new))
-        # Words that begin with the space can be encoded in one string, as the
-        # tokenizer never joins them; other words are strings of their own.
-        joined = [word for word in new if word[:1] == " " and word[1:2].strip()]
-        single = [word for word in new if not (word[:1] == " " and word[1:2].strip())]
-        for begin in range(0, len(joined), 4096):
-            self._encode_joined(joined[begin:begin + 4096])
-        for word, found in zip(single, self._ids(single)):
-            self.known[word] = found.tobytes()
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        return self.words.encode_texts(texts)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        # Words that begin with a space can share one string, as no token spans
+        # it; others, the first words of texts, are strings of their own.
+        if not all(word[:1] == " " for word in words):
+            return [ids.tobytes() for ids in self._ids(words)]
+        out: list[bytes] = []
+        for begin in range(0, len(words), 4096):
+            part = words[begin:begin + 4096]
+            ids = next(self._ids(["".join(part)]))
+            ends = np.cumsum(self.size[ids])
+            lengths = list(accumulate(len(word.encode()) for word in part))
+            cuts = (4 * np.searchsorted(ends, lengths) + 4).tolist()
+            whole = ids.tobytes()
+            out += [whole[begin:end] for begin, end in zip([0, *cuts], cuts)]
+        return out
 
     def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(found.ids, "<u4")
 
-    def _encode_joined(self, words: list[str]) -> None:
-        ids = next(self._ids(["".join(words)]))
-        ends = np.cumsum(self.size[ids])
-        cuts = 4 * np.searchsorted(ends, list(accumulate(len(w.encode()) for w in words)), "left") + 4
-        whole, cuts = ids.tobytes(), cuts.tolist()
-        for word, begin, end in zip(words, [0, *cuts], cuts):
-            self.known[word] = whole[begin:end]
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:

@@ -32,7 +32,7 @@ THRESHOLD = 0.5
 #: Documents in one step of the descent.
 BATCH = 64
 #: Texts are hashed in groups of about so many bytes.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
