@@ -151,11 +151,12 @@ def narrowing_plan(df: DataFrame, table_name: str = "") -> DataFrame:
     for kind, cast in ((INTEGRAL_TYPES, "bigint"), (FLOATING_TYPES, "double")):
         cols = [f.name for f in fields if isinstance(f.dataType, kind)]
         if cols:
+            whole = F.col("x") if cast == "bigint" else F.lit(None)
             parts.append(unpivot_values(df, cols, cast=cast)
                          .groupBy("column_name").agg(F.min("x").cast("double").alias("mn"),
                                                      F.max("x").cast("double").alias("mx"),
-                                                     F.min("x").cast("decimal(20,0)").alias("imn"),
-                                                     F.max("x").cast("decimal(20,0)").alias("imx")))
+                                                     F.min(whole).cast("decimal(20,0)").alias("imn"),
+                                                     F.max(whole).cast("decimal(20,0)").alias("imx")))
     stats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     types = spark.createDataFrame([(f.name, f.dataType.simpleString(),
                                     isinstance(f.dataType, INTEGRAL_TYPES)) for f in fields],

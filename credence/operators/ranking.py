@@ -3,7 +3,7 @@
 A window ordered over a whole group puts the group in one task.  Instead,
 each group's order range is cut into buckets at approximate quantiles (a
 pure function of the value, so it is deterministic), per-bucket totals give
-exclusive offsets in a table of groups x buckets rows (broadcast), and the
+exclusive offsets in a table of groups x buckets rows, and the
 window only runs inside one (group, bucket).  The result is exact; only the
 bucket sizes depend on the sketch.
 """
@@ -22,8 +22,8 @@ def add_range_bucket(df: DataFrame, groups, order_col: str, buckets: int,
     cuts = df.groupBy(*groups).agg(
         F.array_distinct(F.percentile_approx(order_col, probs, max(10000, 10 * buckets)))
         .alias("__cuts"))
-    # One row per group with at most ``buckets`` cut points: bounded, broadcast.
-    j = df.join(F.broadcast(cuts), list(groups), "left")
+    # One row per group; Spark broadcasts it only if it is small.
+    j = df.join(cuts, list(groups), "left")
     bucket = F.size(F.filter("__cuts", lambda c: c < F.col(order_col)))
     return j.withColumn(name, F.coalesce(bucket, F.lit(0))).drop("__cuts")
 
@@ -44,7 +44,7 @@ def running_sums(df: DataFrame, groups, order_cols, value_cols, buckets: int = 6
     The first order column drives the buckets."""
     b = add_range_bucket(df, groups, order_cols[0], buckets)
     offsets = bucket_offsets(b, groups, value_cols)
-    j = b.join(F.broadcast(offsets), [*groups, "__bucket"], "left")
+    j = b.join(offsets, [*groups, "__bucket"], "left")
     w = (Window.partitionBy(*groups, "__bucket").orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, -1))
     out = j.withColumns({f"{v}_before": F.coalesce(F.sum(v).over(w), F.lit(0)) + F.col(f"__off_{v}")

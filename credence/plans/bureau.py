@@ -11,6 +11,7 @@ from credence.operators.clean import numeric_columns
 from credence.functions.sql import ident, project
 from credence.operators.encode import fit_one_hot, one_hot_sql
 from credence.operators.ranking import running_sums
+from credence.session import stored
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -121,15 +122,13 @@ def credit_level_table(spark: SparkSession, base_dir: str, encode=("CREDIT_ACTIV
     summary = balance_summary(read_table(spark, base_dir, "bureau_balance"))
     table = derived.join(summary, CREDIT, "left")
     vocab = fit_one_hot(bureau, list(encode))
-    return project(table, one_hot_sql(vocab)), vocab
+    return table, vocab
 
 
 def bureau_rollup_features(table: DataFrame, vocab) -> dict:
-    dummy_names = list(one_hot_sql(vocab))
-    numeric = [c for c in numeric_columns(table, exclude=(KEY, CREDIT)) if c not in set(dummy_names)]
-    features = {c: ident(c) for c in numeric}
-    features.update({name: ident(name) for name in dummy_names})
-    return features
+    # Dummies stay expressions: as columns, values that differ in case would clash.
+    features = {c: ident(c) for c in numeric_columns(table, exclude=(KEY, CREDIT))}
+    return features | one_hot_sql(vocab)
 
 
 def bureau_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,4 +138,4 @@ def bureau_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     table, vocab = credit_level_table(spark, base_dir)
     features = bureau_rollup_features(table, vocab)
     extra = [("bur_count", F.count(F.lit(1)), "BUR_COUNT", "SIZE")]
-    return rollup_long(table, KEY, features, ROLLUP_STATS, extra=extra)
+    return stored(rollup_long(table, KEY, features, ROLLUP_STATS, extra=extra), "bureau-rollup")

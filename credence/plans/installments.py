@@ -10,6 +10,7 @@ from credence.functions.columns import flag, safe_ratio
 from credence.operators.aggregate import ROLLUP_STATS, first_value, last_value, rollup_long
 from credence.operators.clean import mask_days, null_infinite, numeric_columns
 from credence.operators.windows import change_from_previous, running_total, trailing_mean
+from credence.session import stored
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -125,7 +126,7 @@ def installment_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFram
     df = null_infinite(mask_days(df))
     features = [c for c in numeric_columns(df, exclude=(LOAN, KEY))]
     extra = [("install_count", F.count(F.lit(1)), "INSTALL_COUNT", "SIZE")]
-    return rollup_long(df, KEY, features, ROLLUP_STATS, extra=extra)
+    return stored(rollup_long(df, KEY, features, ROLLUP_STATS, extra=extra), "installment-rollup")
 
 
 def installment_global_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from credence.operators.aggregate import ROLLUP_STATS, latest_snapshot, mode_val
 from credence.operators.clean import cap_infinite, numeric_columns
 from credence.functions.sql import ident
 from credence.operators.encode import fit_one_hot, one_hot_sql
+from credence.session import stored
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -93,7 +94,7 @@ def pos_cash_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     extra = [("completed", F.sum("COMPLETED_FLAG"), "COMPLETED_COUNT", "SUM"),
              ("overdue", F.sum("OVERDUE_FLAG"), "OVERDUE_COUNT", "SUM")]
     snap_part = rollup_long(snap, KEY, snap_features, ROLLUP_STATS, extra=extra)
-    return month_part.unionByName(snap_part)
+    return stored(month_part.unionByName(snap_part), "pos-cash-rollup")
 
 
 def _nonfinite_to_zero(c):

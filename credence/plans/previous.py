@@ -12,6 +12,7 @@ from credence.operators.aggregate import ROLLUP_STATS, rollup_long
 from credence.operators.clean import PREVIOUS_SENTINELS, numeric_columns, null_sentinels, string_columns
 from credence.functions.sql import ident
 from credence.operators.encode import fit_one_hot, one_hot_long, one_hot_sql
+from credence.session import stored
 from credence.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -20,7 +21,7 @@ STATUS = "NAME_CONTRACT_STATUS"
 # Contract statuses whose latest occurrence becomes a feature named
 # PREV_LASTEST_<status>.
 STATUSES = {"Approved": "Approved", "Refused": "Refused", "Canceled": "Canceled",
-            "Unused offer": "Unused offer"}
+            "Unused": "Unused offer"}
 
 
 def load_previous(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,11 +64,7 @@ def previous_derived_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per earlier application: ratios, decision year, contract-client cross
     and the down-payment and missing-goods flags."""
     df = derive_previous_features(load_previous(spark, base_dir))
-    return df.select(LOAN, KEY, "APP_CREDIT_PERC", "RATIO_DOWN_PAYMENT_TO_CREDIT",
-                     "RATIO_CREDIT_TO_GOODS", "RATIO_ANNUITY_TO_CREDIT",
-                     "RATIO_CREDIT_TO_ANNUITY", "AMT_DIFF_PERCENT", "ANNUITY_PAYMENT_PRODUCT",
-                     "DAYS_DECISION_YEAR", "CONTRACT_CLIENT_TYPE", "HIGH_DOWN_PAYMENT",
-                     "MISSING_AMT_GOODS_PRICE")
+    return df.select(LOAN, KEY, *DERIVED)
 
 
 def one_hot_encode_previous(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,11 +82,21 @@ def wide_feature_map(df: DataFrame):
     return numeric, vocab
 
 
-def previous_wide_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+DERIVED = ["APP_CREDIT_PERC", "RATIO_DOWN_PAYMENT_TO_CREDIT", "RATIO_CREDIT_TO_GOODS",
+           "RATIO_ANNUITY_TO_CREDIT", "RATIO_CREDIT_TO_ANNUITY", "AMT_DIFF_PERCENT",
+           "ANNUITY_PAYMENT_PRODUCT", "DAYS_DECISION_YEAR", "CONTRACT_CLIENT_TYPE",
+           "HIGH_DOWN_PAYMENT", "MISSING_AMT_GOODS_PRICE"]
+
+
+def previous_wide_rollup(spark: SparkSession, base_dir: str, every_ratio: bool = False) -> DataFrame:
     """Per applicant, min, max, mean, variance and sum of every numeric,
     derived and one-hot column, plus the latest application's status, in
-    long form (applicant, feature, stat, value)."""
-    df = derive_previous_features(load_previous(spark, base_dir))
+    long form (applicant, feature, stat, value).  ``every_ratio`` adds the
+    ratios that only the feature job uses."""
+    loaded = load_previous(spark, base_dir)
+    df = derive_previous_features(loaded)
+    if not every_ratio:
+        df = df.select(*loaded.columns, *[c for c in DERIVED if c not in loaded.columns])
     numeric, vocab = wide_feature_map(df)
     features = dict(numeric)
     features.update(one_hot_sql(vocab))
@@ -97,7 +104,7 @@ def previous_wide_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     for i, (label, status) in enumerate(STATUSES.items()):
         latest = F.max_by((F.col(STATUS) == F.lit(status)).cast("int"), F.col(LOAN))
         extra.append((f"latest{i}", F.coalesce(latest, F.lit(0)), f"PREV_LASTEST_{label}", "LAST"))
-    return rollup_long(df, KEY, features, ROLLUP_STATS, extra=extra)
+    return stored(rollup_long(df, KEY, features, ROLLUP_STATS, extra=extra), "previous-rollup")
 
 
 def previous_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -248,7 +248,10 @@ def single_feature_gini(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = _labelled(spark, base_dir)
     nums, _ = feature_columns(labelled)
     long = binning.long_numeric(labelled, nums, ids=[LABEL]).where(F.col("x").isNotNull())
-    out = auc_by_group(long, ["feature"], "x")
+    # A feature without any value has no rows to rank, but is still reported.
+    names = spark.createDataFrame([(name,) for name in nums], "feature string")
+    out = names.join(auc_by_group(long, ["feature"], "x"), "feature", "left") \
+               .fillna(0, ["rows", "events"])
     return out.withColumn("gini", 2 * F.col("auc") - 1)
 
 

@@ -109,10 +109,15 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df, eager: bool = True):
-    """Reliable checkpoint into the shared folder (never a local one)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def stored(df, purpose: str):
+    """Write a table to the shared folder and read it back.
+
+    Later steps then start from files that outlive any executor, and the table
+    is computed once however often it is used.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:

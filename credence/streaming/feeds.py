@@ -17,7 +17,7 @@ from credence.functions.columns import flag
 from credence.session import run_folder
 from credence.sources.schemas import TABLE_SCHEMAS
 from credence.sources.tables import nan_to_null
-from credence.streaming.upsert import batch_writer, read_latest
+from credence.streaming.upsert import batch_writer, create_table, read_latest
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -36,6 +36,7 @@ def _run(query_builder, checkpoint: str):
 
 
 def _upsert(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+    create_table(stream.sparkSession, table_dir, stream.schema)
     _run(stream.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint)
 
 

@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def create_table(spark: SparkSession, table_dir: str, schema) -> None:
+    """Lay down an empty table, unless a run before this one has done so.
+
+    A table then exists before its first batch, so readers need not take a
+    failed read for an empty table.
+    """
+    spark.createDataFrame([], schema).withColumn("__batch", F.lit(-1).cast("long")) \
+         .write.mode("ignore").parquet(f"{table_dir}/batch=-1")
+
+
 def batch_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("__batch", F.lit(batch_id).cast("long")) \
@@ -22,10 +32,7 @@ def batch_writer(table_dir: str):
 
 def read_latest(spark: SparkSession, table_dir: str, keys, schema) -> DataFrame:
     """Current table: for each key the row written by its latest batch."""
-    try:
-        log = spark.read.parquet(table_dir)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(table_dir)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(*[F.max_by(c, "batch").alias(c) for c in values])
     return latest.select(*schema.fieldNames())
