@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from credence.llm.components import connected_components, stored
+from credence.llm.components import connected_components
 from credence.llm.texts import documents, map_texts, raw_texts
+from credence.session import stored
 
 BITS = 64
 SEED = 42
