@@ -32,7 +32,7 @@ _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 12
                 for b in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
-MATCHES = "n_words long, spans array<struct<begin:long,end:long>>, items array<string>"
+MATCHES = "n_words long, n_hit long, spans array<struct<begin:long,end:long>>, items array<string>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -172,48 +172,83 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
     yield block
 
 
-def match_items(docs: DataFrame, items: DataFrame, name: str = "matches",
-                window: int = WINDOW) -> DataFrame:
-    """Add a column that tells which words of each text occur in test items.
+def _match(docs: DataFrame, items: DataFrame, window: int, schema: T.StructType, finish) -> DataFrame:
+    """Match each text with all items; ``finish`` turns the results into rows.
 
-    ``name`` holds n_words, spans (stretches of hit words, ends exclusive) and
-    items (their ids, sorted as strings; an item without an id is named "").
-    A missing text has no words.  An item without words matches nothing.
+    ``finish`` takes a record batch of ``docs`` and one dictionary of the
+    fields of MATCHES for each row, and returns a batch of ``schema``.  It runs
+    in the pass over the last block, so one block takes one pass in all.
     """
-    place = docs.columns.index("text")
-    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.StructType.fromDDL(MATCHES))])
-    arrow = to_arrow_schema(schema)
-    for number, block in enumerate(_blocks(items)):
+    place, width = docs.columns.index("text"), len(docs.columns)
+    between = T.StructType([*docs.schema.fields, T.StructField("", T.StructType.fromDDL(MATCHES))])
+    kind = to_arrow_schema(between).field(width).type
+
+    def hand_on(batch, found):
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)],
+                                          schema=to_arrow_schema(between))
+
+    blocks = _blocks(items)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
         shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def run(batches, shared=shared, first=number == 0):
+        def run(batches, shared=shared, end=finish if following is None else hand_on):
             for batch in slices(batches):
-                earlier = [None] * batch.num_rows if first else batch.column(len(arrow) - 1).to_pylist()
+                earlier = batch.column(width).to_pylist() if batch.num_columns > width \
+                    else [None] * batch.num_rows
                 found = []
                 for text, before in zip(raw_texts(batch.column(place)), earlier):
                     words = words_of(text or b"")
                     spans, hit = shared.value.match(words)
                     if before:
-                        for span in before["spans"]:
-                            spans.append((span["begin"], span["end"]))
+                        spans += [(span["begin"], span["end"]) for span in before["spans"]]
                         ordered, spans = sorted(spans), []
-                        for begin, end in ordered:
-                            _cover(spans, begin, end)
+                        for begin, stop in ordered:
+                            _cover(spans, begin, stop)
                         hit.update(before["items"])
-                    found.append({"n_words": len(words), "items": sorted(hit),
-                                  "spans": [{"begin": b, "end": e} for b, e in spans]})
-                columns = batch.columns[:len(arrow) - 1]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(found, arrow.field(len(arrow) - 1).type)], schema=arrow)
+                    found.append({"n_words": len(words), "n_hit": sum(e - b for b, e in spans),
+                                  "spans": [{"begin": b, "end": e} for b, e in spans],
+                                  "items": sorted(hit)})
+                yield end(batch.select(range(width)), found)
 
-        docs = docs.mapInArrow(run, schema)
+        docs = docs.mapInArrow(run, schema if following is None else between)
+        block = following
     return docs
 
 
-def _contaminated(matches: str, coverage: int = COVERAGE):
-    hit = F.aggregate(f"{matches}.spans", F.lit(0).cast("long"),
-                      lambda total, span: total + span["end"] - span["begin"])
-    return hit, (hit > 0) & (coverage * hit >= F.col(f"{matches}.n_words"))
+def match_items(docs: DataFrame, items: DataFrame, name: str = "matches",
+                window: int = WINDOW) -> DataFrame:
+    """Add a column that tells which words of each text occur in test items.
+
+    ``name`` holds n_words, n_hit, spans (stretches of hit words, ends
+    exclusive) and items (their ids, sorted as strings; an item without an id
+    is named "").  A missing text has no words.  An item without words matches
+    nothing.
+    """
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.StructType.fromDDL(MATCHES))])
+    arrow = to_arrow_schema(schema)
+
+    def add(batch, found):
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, arrow.field(len(arrow) - 1).type)],
+                                          schema=arrow)
+
+    return _match(docs, items, window, schema, add)
+
+
+def is_contaminated(n_hit, n_words, coverage: int = COVERAGE):
+    """Whether one word in ``coverage`` or more is hit, for numbers or columns."""
+    return (n_hit > 0) & (coverage * n_hit >= n_words)
+
+
+def _cut(text: str, spans: list[dict]) -> str:
+    """The text without the given stretches of words."""
+    raw, at, parts = text.encode(), 0, []
+    where = [m.span() for m in _WORD.finditer(raw)]
+    for span in spans:
+        parts.append(raw[at:where[span["begin"]][0]])
+        at = where[span["end"] - 1][1]
+    return b"".join([*parts, raw[at:]]).decode()
 
 
 def remove_test_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
@@ -224,33 +259,20 @@ def remove_test_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW
     stretches of at least ``window`` hit words are cut.  Documents without such
     stretches stay as they are.
     """
-    name = "matches"
-    while name in docs.columns:
-        name += "_"
-    _, contaminated = _contaminated(name, coverage)
-    kept = match_items(docs, items, name, window).where(~contaminated)
     place, schema = docs.columns.index("text"), docs.schema
 
-    def cut(text: str, spans: list[dict]) -> str:
-        raw, at, parts = text.encode(), 0, []
-        where = [m.span() for m in _WORD.finditer(raw)]
-        for span in spans:
-            parts.append(raw[at:where[span["begin"]][0]])
-            at = where[span["end"] - 1][1]
-        return b"".join([*parts, raw[at:]]).decode()
-
-    def run(batches):
-        for batch in batches:
-            long = [[s for s in row["spans"] if s["end"] - s["begin"] >= window]
-                    for row in batch.column(len(schema)).to_pylist()]
-            batch = batch.select(range(len(schema)))
-            if any(long):
-                column = batch.column(place)
-                texts = [cut(t, s) if s else t for t, s in zip(column.to_pylist(), long)]
-                batch = batch.set_column(place, batch.schema.field(place), pa.array(texts, column.type))
-            yield batch
-
-    cleaned = kept.mapInArrow(run, schema)
+    def clean(batch, found):
+        keep = [not is_contaminated(row["n_hit"], row["n_words"], coverage) for row in found]
+        batch = batch.filter(pa.array(keep, pa.bool_()))
+        long = [[s for s in row["spans"] if s["end"] - s["begin"] >= window]
+                for row, kept in zip(found, keep) if kept]
+        if any(long):
+            column = batch.column(place)
+            texts = [_cut(t, s) if s else t for t, s in zip(column.to_pylist(), long)]
+            batch = batch.set_column(place, batch.schema.field(place), pa.array(texts, column.type))
+        return batch
+
+    cleaned = _match(docs, items, window, schema, clean)
     if "n_chars" in docs.columns:
         length = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", length.cast(schema["n_chars"].dataType))
@@ -269,9 +291,8 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     matched = match_items(documents(spark, base_dir).select("doc_id", "text"),
                           benchmark(spark, base_dir))
-    hit, contaminated = _contaminated("matches")
     return matched.select(
-        "doc_id", "matches.n_words", hit.alias("n_hit"),
+        "doc_id", "matches.n_words", "matches.n_hit",
         F.size("matches.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("matches.items", ","), 256).alias("items_sha256"),
-        contaminated.alias("contaminated"))
+        is_contaminated(F.col("matches.n_hit"), F.col("matches.n_words")).alias("contaminated"))
