@@ -76,7 +76,7 @@ def derive_credit_features(bureau: DataFrame) -> DataFrame:
     """Per-credit features plus applicant-level history statistics.
 
     The applicant mean and last credit day are a grouped aggregate joined
-    back; the trailing 12-credit mean is a window over the applicant in
+    back; the trailing 12-credit mean comes from ranks and running sums in
     (DAYS_CREDIT, SK_ID_BUREAU) order; the high-debt share is one global
     aggregate broadcast as a single row.
     """

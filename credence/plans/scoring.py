@@ -102,7 +102,10 @@ def apply_event_rate_scores(df: DataFrame, scores: DataFrame, edges: DataFrame,
         slong = binning.long_strings(df, strs, ids=[KEY])
         parts.append(slong.select(KEY, "feature", F.coalesce("v", F.lit("Missing")).alias("level")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.join(scores.select("feature", "level", "score"), ["feature", "level"], "left") \
+    # Shuffled by level, all rows of a common category would meet in one task.
+    # The table has one row for each bin or category.
+    small = F.broadcast(scores.select("feature", "level", "score"))
+    return rows.join(small, ["feature", "level"], "left") \
                .select(KEY, "feature", "score")
 
 
@@ -296,7 +299,7 @@ def fold_sizes(n0: int, n1: int, k: int):
     """Rows of each class per fold when the sorted labels are dealt
     round-robin: label position j goes to fold j mod k."""
     s0 = [len(range(f, n0, k)) for f in range(k)]
-    s1 = [sum(1 for j in range(n0 + ((f - n0) % k), n0 + n1, k)) for f in range(k)]
+    s1 = [len(range(n0 + ((f - n0) % k), n0 + n1, k)) for f in range(k)]
     return s0, s1
 
 

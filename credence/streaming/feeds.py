@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.functions.columns import flag
 from credence.session import run_folder
 from credence.sources.schemas import TABLE_SCHEMAS
 from credence.sources.tables import nan_to_null
@@ -168,7 +167,3 @@ def run_card_alerts(spark: SparkSession, source: str, work_dir: str) -> DataFram
 def card_stream_overlimit_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     return run_card_alerts(spark, _table_source(base_dir, "credit_card_balance"),
                            work_dir or run_folder(spark, "card-stream"))
-
-
-def flag_column(predicate):
-    return flag(predicate)

@@ -4,6 +4,7 @@ jobs stay in built-in expressions (no per-row Python)."""
 import pytest
 
 from credence.plans import catalog
+from credence.plans.scoring import fold_sizes
 
 ROW_LEVEL_JOBS = ["applicant_overview", "installment_row_features", "pos_latest_snapshot",
                   "bureau_balance_credit_summary", "credit_card_monthly_features",
@@ -32,3 +33,11 @@ def test_overview_prunes_columns(spark, sf01):
 def test_previous_status_totals_push_no_full_window(spark, sf01):
     plan = _plan(catalog.JOBS["previous_status_group_totals"](spark, sf01))
     assert "Window" not in plan
+
+
+def test_fold_sizes_equal_dealing_sorted_labels_in_turn():
+    for n0, n1, k in ((7, 3, 5), (0, 4, 5), (12, 0, 3), (101, 13, 5)):
+        dealt = [[0] * k, [0] * k]
+        for place in range(n0 + n1):
+            dealt[place >= n0][place % k] += 1
+        assert list(fold_sizes(n0, n1, k)) == dealt
