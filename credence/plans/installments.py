@@ -25,6 +25,7 @@ def due_order():
 
 ROW_FEATURES = ["TIMING_DIFF", "PAYMENT_DIFF", "PAYMENT_RATIO", "DUE_FLAG", "VERSION_CHANGE",
                 "PAYMENT_REGULARITY", "MOVING_AVG_PAYMENT", "TOTAL_PAID_SO_FAR"]
+JOB_FEATURES = ["DPD_DIFF", "DPD_RATIO", "MOVING_AVG_INSTALMENT", "TOTAL_INSTALMENT_SO_FAR"]
 LOAN_FEATURES = ["PAYMENT_VOLATILITY", "INSTALMENT_VOLATILITY", "INSTALLMENT_COUNT",
                  "INSTALLMENT_FIRST_DUE_DIFF", "INSTALLMENT_LAST_DUE_DIFF", "DUE_DIFF_MEAN",
                  "DUE_DIFF_MAX", "DUE_DIFF_MIN", "DUE_DIFF_VAR"]
@@ -115,13 +116,14 @@ def rows_with_loan_summary(df: DataFrame, full: bool = False) -> DataFrame:
     return rows.withColumns(loan_due_aggregates(over=Window.partitionBy(LOAN)))
 
 
-def installment_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def installment_applicant_rollup(spark: SparkSession, base_dir: str, full: bool = False) -> DataFrame:
     """Per applicant in long form: five statistics of every payment-row and
     loan-level feature after nulling day values at or above zero, plus the
-    applicant's payment row count."""
+    applicant's payment row count.  ``full`` adds the features that only the
+    feature job uses."""
     raw = load_installments(spark, base_dir)
-    df = rows_with_loan_summary(raw)
-    keep = numeric_columns(raw) + ROW_FEATURES + LOAN_FEATURES
+    df = rows_with_loan_summary(raw, full)
+    keep = numeric_columns(raw) + ROW_FEATURES + LOAN_FEATURES + (JOB_FEATURES if full else [])
     df = df.select(*keep)
     df = null_infinite(mask_days(df))
     features = [c for c in numeric_columns(df, exclude=(LOAN, KEY))]
