@@ -112,13 +112,13 @@ def bureau_credit_derived_features(spark: SparkSession, base_dir: str) -> DataFr
     return df.select(CREDIT, KEY, *CREDIT_FEATURES)
 
 
-def credit_level_table(spark: SparkSession, base_dir: str, encode=("CREDIT_ACTIVE",)) -> DataFrame:
+def credit_level_table(spark: SparkSession, base_dir: str,
+                       encode=("CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE")) -> DataFrame:
     """Credits with derived features, their month summary (nulls for credits
     without months) and one-hot dummies of ``encode``; month rows are
     summarised per credit before the join."""
     bureau = read_table(spark, base_dir, "bureau")
-    derived = derive_credit_features(bureau).drop(
-        *[x for x in DERIVED if x not in CREDIT_FEATURES])
+    derived = derive_credit_features(bureau)
     summary = balance_summary(read_table(spark, base_dir, "bureau_balance"))
     table = derived.join(summary, CREDIT, "left")
     vocab = fit_one_hot(bureau, list(encode))

@@ -17,3 +17,10 @@ def test_installment_job_has_due_side_features(spark, sf0001):
     names = _names(feature_jobs.installment_inputs(spark, sf0001)[0])
     assert {f"INSTALL_{name}_MAX" for name in (
         "DPD_DIFF", "DPD_RATIO", "MOVING_AVG_INSTALMENT", "TOTAL_INSTALMENT_SO_FAR")} <= names
+
+
+def test_bureau_job_has_all_categories_and_derived_columns(spark, sf0001):
+    names = _names(feature_jobs.bureau_inputs(spark, sf0001)[0])
+    assert {f"BURO_{name}_MEAN" for name in (
+        "CREDIT_ACTIVE_nan", "CREDIT_CURRENCY_nan", "CREDIT_TYPE_nan", "CREDIT_TO_ANNUITY_RATIO",
+        "BUREAU_CREDIT_FACT_DIFF", "BUREAU_CREDIT_ENDDATE_DIFF")} <= names
