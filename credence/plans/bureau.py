@@ -43,13 +43,6 @@ DERIVED = ["CREDIT_DURATION", "ENDDATE_DIF", "DEBT_PERCENTAGE", "DEBT_CREDIT_DIF
            "last_DAYS_CREDIT", "BUREAU_AVG_LOAN_12M", "BUREAU_PCT_HIGH_DEBT_RATIO"]
 
 
-# The per-credit features the rollups use; the three remaining ones repeat
-# CREDIT_DURATION, ENDDATE_DIF or a ratio of the same amounts.
-CREDIT_FEATURES = [x for x in DERIVED if x not in ("CREDIT_TO_ANNUITY_RATIO",
-                                                   "BUREAU_CREDIT_FACT_DIFF",
-                                                   "BUREAU_CREDIT_ENDDATE_DIFF")]
-
-
 def trailing_credit_mean(bureau: DataFrame, n: int) -> DataFrame:
     """Mean DAYS_CREDIT over each credit and the n-1 credits before it in
     the applicant's (DAYS_CREDIT, SK_ID_BUREAU) order; null until n credits
@@ -109,7 +102,7 @@ def bureau_credit_derived_features(spark: SparkSession, base_dir: str) -> DataFr
     """Per outside credit: duration, debt and overdue features plus the
     applicant's history statistics attached to each credit."""
     df = derive_credit_features(read_table(spark, base_dir, "bureau"))
-    return df.select(CREDIT, KEY, *CREDIT_FEATURES)
+    return df.select(CREDIT, KEY, *DERIVED)
 
 
 def credit_level_table(spark: SparkSession, base_dir: str,

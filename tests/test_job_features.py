@@ -1,6 +1,6 @@
 """The feature jobs start from every derived feature of their table."""
 
-from credence.plans import feature_jobs
+from credence.plans import bureau, feature_jobs
 
 
 def _names(long) -> set[str]:
@@ -24,3 +24,8 @@ def test_bureau_job_has_all_categories_and_derived_columns(spark, sf0001):
     assert {f"BURO_{name}_MEAN" for name in (
         "CREDIT_ACTIVE_nan", "CREDIT_CURRENCY_nan", "CREDIT_TYPE_nan", "CREDIT_TO_ANNUITY_RATIO",
         "BUREAU_CREDIT_FACT_DIFF", "BUREAU_CREDIT_ENDDATE_DIFF")} <= names
+
+
+def test_credit_features_hold_every_derived_column(spark, sf0001):
+    credits = bureau.bureau_credit_derived_features(spark, sf0001)
+    assert {"CREDIT_TO_ANNUITY_RATIO", "BUREAU_CREDIT_FACT_DIFF", "BUREAU_CREDIT_ENDDATE_DIFF"} <= set(credits.columns)
