@@ -66,11 +66,17 @@ def pos_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots(load_pos(spark, base_dir))
 
 
-def snapshot_flags(snap: DataFrame) -> DataFrame:
+def loan_flags(snap: DataFrame) -> DataFrame:
     c = F.col
     return snap.withColumns({
         "COMPLETED_FLAG": flag(c(STATUS) == F.lit("Completed")),
         "OVERDUE_FLAG": flag((c("SK_DPD_DEF") > 0) & (c("CNT_INSTALMENT_FUTURE") > 0)),
+    })
+
+
+def snapshot_flags(snap: DataFrame) -> DataFrame:
+    c = F.col
+    return loan_flags(snap).withColumns({
         "DPD_FLAG": flag(c("SK_DPD") > 0),
         "DPD_DEF_FLAG": flag(c("SK_DPD_DEF") > 0),
     })
@@ -78,8 +84,8 @@ def snapshot_flags(snap: DataFrame) -> DataFrame:
 
 def pos_cash_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per applicant in long form: statistics of monthly features and status
-    dummies ('POS_'), of latest snapshots ('POS_FILTER_'), and the counts
-    of completed and overdue loans."""
+    dummies ('POS_'), of the same columns in latest snapshots
+    ('POS_FILTER_'), and the counts of completed and overdue loans."""
     pos = load_pos(spark, base_dir)
     monthly = derive_monthly_features(distinct_months(pos))
     vocab = fit_one_hot(pos, [STATUS])
@@ -87,10 +93,11 @@ def pos_cash_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     features.update({f"POS_{n}": e for n, e in one_hot_sql(vocab).items()})
     month_part = rollup_long(monthly, KEY, features, ROLLUP_STATS)
 
-    snap = snapshot_flags(snapshots(pos))
-    snap_cols = numeric_columns(snapshots(pos), exclude=(LOAN, KEY)) + ["COMPLETED_FLAG",
-                                                                        "OVERDUE_FLAG"]
-    snap_features = {f"POS_FILTER_{c}": ident(c) for c in snap_cols}
+    # Monthly features too are taken at their last known value, not derived anew.
+    snap = stored(loan_flags(snapshots(monthly)), "pos-cash-snapshots")
+    snap_features = {f"POS_FILTER_{c}": ident(c) for c in numeric_columns(snap, exclude=(LOAN, KEY))}
+    snap_features.update({f"POS_FILTER_{n}": e
+                          for n, e in one_hot_sql(fit_one_hot(snap, [STATUS])).items()})
     extra = [("completed", F.sum("COMPLETED_FLAG"), "COMPLETED_COUNT", "SUM"),
              ("overdue", F.sum("OVERDUE_FLAG"), "OVERDUE_COUNT", "SUM")]
     snap_part = rollup_long(snap, KEY, snap_features, ROLLUP_STATS, extra=extra)

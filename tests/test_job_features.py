@@ -1,6 +1,6 @@
 """The feature jobs start from every derived feature of their table."""
 
-from credence.plans import bureau, feature_jobs
+from credence.plans import bureau, feature_jobs, pos_cash
 
 
 def _names(long) -> set[str]:
@@ -29,3 +29,9 @@ def test_bureau_job_has_all_categories_and_derived_columns(spark, sf0001):
 def test_credit_features_hold_every_derived_column(spark, sf0001):
     credits = bureau.bureau_credit_derived_features(spark, sf0001)
     assert {"CREDIT_TO_ANNUITY_RATIO", "BUREAU_CREDIT_FACT_DIFF", "BUREAU_CREDIT_ENDDATE_DIFF"} <= set(credits.columns)
+
+
+def test_pos_cash_job_has_monthly_features_and_statuses_of_snapshots(spark, sf0001):
+    names = _names(feature_jobs.pos_inputs(spark, sf0001)[0])
+    assert {f"POS_FILTER_{name}_MEAN" for name in (
+        *pos_cash.MONTHLY_FEATURES, "NAME_CONTRACT_STATUS_Active", "NAME_CONTRACT_STATUS_nan")} <= names
