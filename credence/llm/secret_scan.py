@@ -8,7 +8,8 @@ end in an accepting state are walked again, with the automaton of the full
 patterns, to read off where each secret begins and ends.
 
 Matches of one kind do not overlap: the leftmost comes first, as long as it
-can be.  A missing or empty text has no secrets.  Repeated rows each get their
+can be.  A private key goes on from its first line to its end marker; without
+one, to its last line of key text.  A missing or empty text has no secrets.  Repeated rows each get their
 own result, and columns other than doc_id and text are ignored.
 """
 
@@ -30,12 +31,16 @@ from credence.llm.texts import documents, map_texts, slices, text_bytes
 
 @dataclass(frozen=True)
 class Rule:
-    """``trigger`` is contained in every match; ``keep`` must fit a match whole."""
+    """``trigger`` is contained in every match; ``keep`` must fit a match whole.
+
+    ``rest`` is what belongs to the secret after a match, however long it is.
+    """
 
     kind: str
     pattern: str
     trigger: str
     keep: str = ""
+    rest: str = ""
 
 
 def _either_case(word: str) -> str:
@@ -45,12 +50,20 @@ def _either_case(word: str) -> str:
 _ASSIGN = ("(" + "|".join(map(_either_case, ["password", "passwd", "secret", "token", "api_?key"]))
            + ")[\"']?\\x20*[:=]\\x20*[\"']?[A-Za-z0-9+/_.=-]")
 
+#: Between lines of a key: line ends, also escaped ones, and marks of quoting.
+_BREAK = r"(?:\\[nrt]|[\s\"'`>|#*,;+\\])*+"
+#: Without an end marker, runs too long for words are key text, and so is a
+#: shorter run after them that fills its line or ends in padding.
+_KEY_LINES = (rf"(?:(?:{_BREAK}[A-Za-z-]+:\x20[^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+)++"
+              rf"(?:=++|{_BREAK}[A-Za-z0-9+/]++(?:=++|(?=[\r\n\"'\\]|\Z)))?+)?+")
+_KEY_REST = rf"(?:(?:(?!-----).)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----|{_KEY_LINES})"
+
 #: Kinds in the order in which spans that begin together are listed.
 RULES = (
     Rule("assign", _ASSIGN + "+", _ASSIGN + "{8}", r"[^:=]*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{8,}"),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{12}", ".{16,}"),
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{32}", ".{32,}"),
-    Rule("private_key", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----", "-----BEGIN [A-Z]"),
+    Rule("private_key", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----", "-----BEGIN [A-Z]", rest=_KEY_REST),
     Rule("code_host", "gh[oprsu]_[A-Za-z0-9]{36,}", "gh[oprsu]_"),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox[abprs]-"),
     Rule("signed_token", "eyJ[A-Za-z0-9_-]{8,}\\.eyJ[A-Za-z0-9_-]{8,}\\.[A-Za-z0-9_-]{8,}",
@@ -134,9 +147,15 @@ def scan_texts(column: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[list[S
         row = int(np.searchsorted(offsets, begin, side="right")) - 1
         found[row].extend((s + begin, k, e + begin)
                           for s, k, e in _exact_spans(exact, keep, data[begin:end].tobytes()))
+    rest = [re.compile(r.rest.encode(), re.DOTALL) if r.rest else None for r in rules]
     for row, spans in enumerate(found):
         if spans:
             text = data[offsets[row]:offsets[row + 1]]
+            if any(rest[k] for _, k, _ in spans):
+                # The rest may lie beyond the stretch that holds the match.
+                whole = text.tobytes()
+                spans = [(s, k, offsets[row] + rest[k].match(whole, e - offsets[row]).end() if rest[k] else e)
+                         for s, k, e in spans]
             point = np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])
             found[row] = sorted((int(point[s - offsets[row]]), k, int(point[e - offsets[row]]))
                                 for s, k, e in spans)

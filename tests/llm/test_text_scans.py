@@ -56,6 +56,26 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_no_line_of_a_private_key_survives(spark):
+    # Made-up key text; it belongs to no real key.
+    draw = random.Random(4)
+    lines = ["".join(draw.choices("ABCdefGHIjkl0123+/", k=64)) for _ in range(24)] + ["Ab3+x9=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    texts = {
+        "é before\n" + "\n".join([begin, *lines, end]) + "\nafter it": "é before\n[secret]\nafter it",
+        "x " + begin + "\n" + header + "\n".join([*lines, end]) + " y": "x [secret] y",
+        'k = "' + "\\n".join([begin, *lines, end]) + '" z': 'k = "[secret]" z',
+        "\n".join([begin, *lines]) + "\nno end here": "[secret]\nno end here",
+        begin + "\n" + header + "\r\n".join(lines[:-1]): "[secret]",
+        f"It begins with {begin} and then text.": "It begins with [secret] and then text.",
+        " ".join([begin, *lines[:2]]) + " " + "\n".join([begin, *lines, end]) + "!": "[secret] [secret]!",
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def expected_hits(words, items, window):
     hit, found = set(), set()
     for item, text in items:
