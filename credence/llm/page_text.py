@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,8 @@ FURNITURE = frozenset("""
     notice popup promo recommended related search share sharing sidebar signup social sponsor
     sponsored subscribe subscription widget
 """.split())
+#: Names such as has-sidebar tell of a page's layout, not of the element itself.
+LAYOUT = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]*")
 #: An element that may stay open ends where one of these begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
@@ -55,22 +58,41 @@ class Block:
     heading: bool
 
 
+class _Element(NamedTuple):
+    """An open element; ``marked`` numbers the elements around it that are
+    named like page furniture."""
+
+    tag: str = ""
+    dropped: bool = False
+    paths: tuple[str, ...] = ()
+    heading: bool = False
+    marked: tuple[int, ...] = ()
+
+
 class _Blocks(HTMLParser):
-    """Reads a page into its text blocks, without page furniture."""
+    """Reads a page into its text blocks, without page furniture.
+
+    An element named like furniture may still be a wrapper of the article, which
+    only shows once the page is read; ``article_blocks`` decides then.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        #: Open elements: tag, whether its content is dropped, paths, heading.
-        self.open: list[tuple[str, bool, tuple[str, ...], bool]] = []
+        self.blocks: list[tuple[Block, tuple[int, ...]]] = []
+        self.open: list[_Element] = []
         self.words: list[str] = []
+        #: Numbers of marked elements around a title or article, and around
+        #: main or the title of an article.
+        self.number = 0
+        self.likely: set[int] = set()
+        self.certain: set[int] = set()
 
     def _flush(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words.clear()
         if text:
-            _, _, paths, heading = self.open[-1] if self.open else ("", False, (), False)
-            self.blocks.append(Block(text, paths or ("body",), heading))
+            over = self.open[-1] if self.open else _Element()
+            self.blocks.append((Block(text, over.paths or ("body",), over.heading), over.marked))
 
     def _close(self, at: int) -> None:
         if any(tag not in INLINE for tag, *_ in self.open[at:]):
@@ -92,23 +114,32 @@ class _Blocks(HTMLParser):
                     break
                 if over not in INLINE:
                     break
-        _, dropped, paths, heading = self.open[-1] if self.open else ("", False, (), False)
+        _, dropped, paths, heading, marked = self.open[-1] if self.open else _Element()
         named = dict(attrs)
         if not dropped:
             names = " ".join(named.get(key) or "" for key in ("class", "id", "role")).lower()
-            marks = FURNITURE.intersection(re.findall("[a-z]+", names))
+            marks = FURNITURE.intersection(re.findall("[a-z]+", LAYOUT.sub(" ", names)))
             if tag in ("html", "body", "main", "article"):
                 marks = marks & {"comment", "comments"} if tag == "article" else ()
             # The header of an article holds its title; others belong to the page.
-            site_header = (tag == "header" or "header" in names.split()) and not any(
-                over in ("article", "main") for over, *_ in self.open)
-            dropped = tag in DROPPED or bool(marks) or site_header or "hidden" in named
+            in_article = any(over.tag in ("article", "main") for over in self.open)
+            site_header = (tag == "header" or "header" in names.split()) and not in_article
+            dropped = (tag in DROPPED or bool(marks) and tag in INLINE or site_header
+                       or "hidden" in named)
+            if not dropped:
+                if tag == "main" or tag == "h1" and in_article:
+                    self.certain.update(marked)
+                elif tag == "h1" or tag == "article" and not marks:
+                    self.likely.update(marked)
+                if marks:
+                    marked = (*marked, self.number)
+                    self.number += 1
         if tag in CONTAINERS:
             classes = sorted(re.sub(r"\d+", "#", (named.get("class") or "").lower()).split())
             above = paths[-1] + ">" if paths else ""
             paths = (*paths, above + ".".join([tag, *classes]))
         heading = tag == "h1" or heading and tag in INLINE
-        self.open.append((tag, dropped, paths, heading))
+        self.open.append(_Element(tag, dropped, paths, heading, marked))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -117,9 +148,29 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and self.open[-1].dropped):
             self.words.append(data)
 
+    def article_blocks(self) -> list[Block]:
+        """All blocks but those in furniture.
+
+        A marked element is a wrapper if it holds main or an article's title, or
+        if it holds any title or article and as much text as is kept without it;
+        the largest are looked at first.
+        """
+        def kept() -> list[Block]:
+            return [block for block, marked in self.blocks if wrappers.issuperset(marked)]
+
+        wrappers, size = set(self.certain), Counter()
+        for block, marked in self.blocks:
+            for number in marked:
+                size[number] += len(block.text)
+        for number in sorted(self.likely - wrappers, key=lambda n: (-size[n], n)):
+            if size[number] < sum(len(block.text) for block in kept()):
+                break
+            wrappers.add(number)
+        return kept()
+
 
 def read_blocks(html: str) -> list[Block]:
     """Text blocks of a page in page order; markup may be broken."""
@@ -127,7 +178,7 @@ def read_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser._flush()
-    return parser.blocks
+    return parser.article_blocks()
 
 
 def article_path(blocks: list[Block]) -> str | None:

@@ -132,3 +132,12 @@ def test_page_text_leaves_furniture_out(spark):
     assert dict(texts)[9] == "Title & more\nOne two three\nfour"
     assert dict(texts)[10] == "" and len(texts) == len(pages)
     assert page_text.extract_pages(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("body", [
+    "<div class='content has-sidebar'><h2>Title</h2><p>One</p></div><div class='sidebar'>side</div>",
+    "<div class='layout sidebar-right'><article><h1>Title</h1><p>One</p></article><div class='sidebar'>side</div></div>",
+    "<div class='layout sidebar-right'><h1>Title</h1><p>One</p></div><div class='related'><article>x</article></div>",
+])
+def test_layout_wrapper_keeps_its_article(body):
+    assert page_text.text_at(page_text.read_blocks(f"<html><body>{body}</body></html>"), None) == "Title\nOne"
