@@ -26,9 +26,11 @@ from credence.sources.tables import table_path
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never part of an article.
 DROPPED = frozenset("""
-    head script style noscript template svg iframe object canvas audio video
+    head title script style noscript template svg iframe object canvas audio video
     nav footer aside form button select textarea dialog menu
 """.split())
+#: All that a head can hold; anything else ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: Elements that hold other blocks; a path is made of these.
 CONTAINERS = frozenset("html body main article section div td center header".split())
 INLINE = frozenset("""
@@ -94,6 +96,12 @@ class _Blocks(HTMLParser):
             over = self.open[-1] if self.open else _Element()
             self.blocks.append((Block(text, over.paths or ("body",), over.heading), over.marked))
 
+    def _end_head(self) -> None:
+        for at, over in enumerate(self.open):
+            if over.tag == "head":
+                self._close(at)
+                return
+
     def _close(self, at: int) -> None:
         if any(tag not in INLINE for tag, *_ in self.open[at:]):
             self._flush()
@@ -104,6 +112,8 @@ class _Blocks(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
+        if tag == "body" or self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._flush()
             # A new block ends an open paragraph, or an open item of its kind.
@@ -148,6 +158,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self._end_head()
         if not (self.open and self.open[-1].dropped):
             self.words.append(data)
 

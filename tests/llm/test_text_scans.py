@@ -141,3 +141,9 @@ def test_page_text_leaves_furniture_out(spark):
 ])
 def test_layout_wrapper_keeps_its_article(body):
     assert page_text.text_at(page_text.read_blocks(f"<html><body>{body}</body></html>"), None) == "Title\nOne"
+
+
+@pytest.mark.parametrize("start", ["<html><head><title>t</title><body>", "<head><meta charset='utf-8'><title>t</title>",
+                                   "<title>t</title>"])
+def test_head_may_stay_open(start):
+    assert page_text.text_at(page_text.read_blocks(start + "<h1>Title</h1><p>One"), None) == "Title\nOne"
