@@ -37,6 +37,8 @@ INLINE = frozenset("""
     a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
     strike strong sub sup time tt u var
 """.split())
+#: Path of an element that by its tag holds the main text.
+SECTION = re.compile(r"(?:^|>)(?:main|article)(?:\.[^>]*)?$")
 #: Words in a class, id or role that mark page furniture and reader comments.
 FURNITURE = frozenset("""
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
@@ -53,11 +55,15 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 
 @dataclass(frozen=True)
 class Block:
-    """Text of one block, the paths of the containers around it, its tag."""
+    """Text of one block and the paths of the containers around it.
+
+    ``links`` tells that at least half of the text is links.
+    """
 
     text: str
     paths: tuple[str, ...]
     heading: bool
+    links: bool = False
 
 
 class _Element(NamedTuple):
@@ -68,6 +74,7 @@ class _Element(NamedTuple):
     dropped: bool = False
     paths: tuple[str, ...] = ()
     heading: bool = False
+    linked: bool = False
     marked: tuple[int, ...] = ()
 
 
@@ -83,6 +90,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[Block, tuple[int, ...]]] = []
         self.open: list[_Element] = []
         self.words: list[str] = []
+        self.linked = 0
         #: Numbers of marked elements around a title or article, and around
         #: main or the title of an article.
         self.number = 0
@@ -94,7 +102,9 @@ class _Blocks(HTMLParser):
         self.words.clear()
         if text:
             over = self.open[-1] if self.open else _Element()
-            self.blocks.append((Block(text, over.paths or ("body",), over.heading), over.marked))
+            self.blocks.append((Block(text, over.paths or ("body",), over.heading,
+                                      2 * self.linked >= len(text)), over.marked))
+        self.linked = 0
 
     def _end_head(self) -> None:
         for at, over in enumerate(self.open):
@@ -124,7 +134,7 @@ class _Blocks(HTMLParser):
                     break
                 if over not in INLINE:
                     break
-        _, dropped, paths, heading, marked = self.open[-1] if self.open else _Element()
+        _, dropped, paths, heading, linked, marked = self.open[-1] if self.open else _Element()
         named = dict(attrs)
         if not dropped:
             names = " ".join(named.get(key) or "" for key in ("class", "id", "role")).lower()
@@ -149,7 +159,7 @@ class _Blocks(HTMLParser):
             above = paths[-1] + ">" if paths else ""
             paths = (*paths, above + ".".join([tag, *classes]))
         heading = tag == "h1" or heading and tag in INLINE
-        self.open.append(_Element(tag, dropped, paths, heading, marked))
+        self.open.append(_Element(tag, dropped, paths, heading, linked or tag == "a", marked))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -162,6 +172,8 @@ class _Blocks(HTMLParser):
             self._end_head()
         if not (self.open and self.open[-1].dropped):
             self.words.append(data)
+            if self.open and self.open[-1].linked:
+                self.linked += len(data)
 
     def article_blocks(self) -> list[Block]:
         """All blocks but those in furniture.
@@ -194,21 +206,28 @@ def read_blocks(html: str) -> list[Block]:
 
 
 def article_path(blocks: list[Block]) -> str | None:
-    """Path of the innermost container with most of the text and the title."""
+    """Path of the innermost container around all blocks of the article.
+
+    Lists of links and copyright lines don't count.  Where main or article
+    holds the title, or half of the text of a page without one, nothing outside
+    counts, and all that it holds belongs to the article.
+    """
+    body = [b for b in blocks if not b.links and not b.text.startswith("©")] or blocks
+    total = sum(len(block.text) for block in body)
     size, titled = Counter(), set()
-    for block in blocks:
-        for path in block.paths:
+    for block in body:
+        for path in filter(SECTION.search, block.paths):
             size[path] += len(block.text)
-        if block.heading:
-            titled.update(block.paths)
-    total = sum(len(block.text) for block in blocks)
-    holding = [path for path, held in size.items() if 10 * held >= 7 * total]
-    if not holding:
-        return None
-    deepest = max(holding, key=lambda path: (path.count(">"), path))
-    around = [path for path in holding if deepest.startswith(path) and path in titled
-              and 10 * size[path] <= 13 * size[deepest]]
-    return max(around, key=len, default=deepest)
+            if block.heading:
+                titled.add(path)
+    sections = titled
+    if not any(block.heading for block in body):
+        sections = {path for path, held in size.items() if 2 * held >= total}
+    if sections:
+        outer = min(sections, key=lambda path: (len(path), path))
+        body = [block for block in body if outer in block.paths]
+    common = set.intersection(*(set(block.paths) for block in body)) if body else set()
+    return max((path for path in common if not sections or SECTION.search(path)), key=len, default=None)
 
 
 def text_at(blocks: list[Block], path: str | None) -> str:

@@ -147,3 +147,18 @@ def test_layout_wrapper_keeps_its_article(body):
                                    "<title>t</title>"])
 def test_head_may_stay_open(start):
     assert page_text.text_at(page_text.read_blocks(start + "<h1>Title</h1><p>One"), None) == "Title\nOne"
+
+
+@pytest.mark.parametrize("first, second", [("text", "more"), ("intro", "text")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_all_parts_of_an_article_stay(tag, first, second):
+    long, short = "four " * 80, "five " * 20
+    texts = [long, short] if first == "text" else [short, long]
+    html = (f"<body><div class='links'><a href='/'>home</a></div><{tag}><div class='{first}'><h1>Title</h1><p>{texts[0]}"
+            f"</div><div class='{second}'><p>{texts[1]}</div></{tag}>")
+    assert page_text.text_at(page_text.read_blocks(html), None) == "\n".join(["Title", *map(str.strip, texts)])
+
+
+def test_title_before_the_article_stays():
+    html = "<body><div class='page'><h1>Title</h1><article><p>One</p></article></div><p>&copy; Site"
+    assert page_text.text_at(page_text.read_blocks(html), None) == "Title\nOne"
