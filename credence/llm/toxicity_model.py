@@ -26,8 +26,11 @@ SAMPLE_ROWS = 12_000
 #: Terms in fewer documents of the sample carry no weight.
 LEAST_DOCUMENTS = 4
 #: A term takes part if its count in toxic documents is so many standard
-#: deviations from what chance would give.
+#: deviations from what chance would give, among all documents or among those
+#: with a term that takes part.
 DEVIATIONS = 4
+#: Beside another term, chance must give so many documents of either class.
+LEAST_EXPECTED = 5
 THRESHOLD = 0.5
 #: Documents in one step of the descent.
 BATCH = 64
@@ -68,19 +71,46 @@ def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, label: str = "toxic
                      sample["label"].to_numpy().astype(np.float32), **descent)
 
 
+def _stands_out(used: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    return np.abs(toxic - used * share) > DEVIATIONS * np.sqrt(np.maximum(used, 1) * share * (1 - share))
+
+
+def _beside(rows: list[np.ndarray], target: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Terms that stand out among the documents of some active term."""
+    taking = np.zeros(1 << BITS, bool)
+    taking[active] = True
+    holders: dict[int, list[int]] = {}
+    for row, terms in enumerate(rows):
+        for term in terms[taking[terms]].tolist():
+            holders.setdefault(term, []).append(row)
+    found = np.zeros(1 << BITS, bool)
+    for held in holders.values():
+        share = float(target[held].mean())
+        if len(held) * min(share, 1 - share) < LEAST_EXPECTED:
+            continue
+        used, toxic = np.zeros(1 << BITS), np.zeros(1 << BITS)
+        for row in held:
+            used[rows[row]] += 1
+            toxic[rows[row]] += target[row]
+        found |= (used * min(share, 1 - share) >= LEAST_EXPECTED) & _stands_out(used, toxic, share)
+    return np.flatnonzero(found)
+
+
 def fit_terms(rows: list[np.ndarray], target: np.ndarray, steps: int = 1500, rate: float = 0.1,
               shrink: float = 1e-4, seed: int = 5) -> ToxicityModel:
     """Stochastic gradient descent over documents given as distinct buckets.
 
-    Only terms that are clearly more or less common in one class take part.
+    Only terms that are clearly more or less common in one class take part, be
+    it only beside another such term: a word that is neutral alone may turn an
+    insult into an attack.
     """
     share = min(max(float(target.mean()) if len(target) else 0.5, 1e-3), 1 - 1e-3)
     used, toxic = np.zeros(1 << BITS), np.zeros(1 << BITS)
     for terms, label in zip(rows, target):
         used[terms] += 1
         toxic[terms] += label
-    spread = np.sqrt(np.maximum(used, 1) * share * (1 - share))
-    active = np.flatnonzero((used >= LEAST_DOCUMENTS) & (np.abs(toxic - used * share) > DEVIATIONS * spread))
+    active = np.flatnonzero((used >= LEAST_DOCUMENTS) & _stands_out(used, toxic, share))
+    active = np.union1d(active, _beside(rows, target, active))
     place = np.full(1 << BITS, -1)
     place[active] = np.arange(len(active))
     rows = [place[terms][place[terms] >= 0] for terms in rows]

@@ -97,3 +97,19 @@ def test_toxicity_on_invented_insults(spark):
     scored = toxicity_model.score_documents(docs, model).join(docs, "doc_id")
     wrong = scored.where(labelled.held_out() & ((F.col("score") >= 0.5).cast("int") != F.col("toxic")))
     assert wrong.count() == 0 and scored.where("score IS NULL").count() == 0
+
+
+def test_a_neutral_term_counts_beside_an_insult():
+    # Term 2 is as common in toxic documents as in others, and term 1 is an
+    # insult that is mostly harmless without it.
+    draw = random.Random(11)
+    rows, labels = [], []
+    for i in range(6000):
+        terms, toxic = [({1, 2}, 1), ({1}, i % 50 < 10), ({2}, 0), ({2}, 0), ({2}, 0), (set(), i % 5 < 2)][i % 6]
+        rows.append(np.array(sorted(terms | {draw.randint(10, 40)}), np.int64))
+        labels.append(float(toxic))
+    target = np.array(labels, np.float32)
+    assert abs(np.mean([t for r, t in zip(rows, labels) if 2 in r]) - target.mean()) < 0.03
+    model = toxicity_model.fit_terms(rows, target)
+    one, two = model.terms[1], model.terms[2]
+    assert model.bias + one[0] < 0 < model.bias + one[0] + two[0] + one[1:] @ two[1:]
