@@ -36,6 +36,9 @@ HELD_WORDS = 400_000
 #: Characters of words, and edits, that a task works on at a time.
 SLICE_CHARS, SLICE_EDITS = 1 << 16, 1 << 21
 
+#: Words whose edits one task probes; a hundred thousand take some seconds.
+TASK_WORDS = 100_000
+
 #: Words of this length and longer share a filter.
 LONGEST = 40
 #: Bits of a filter for each word, and 64-bit blocks of the largest filter.
@@ -209,7 +212,7 @@ def likely_pairs(words: DataFrame, filters: dict[int, Broadcast], letters: str =
 
     by_length = words.select("word", "hash", F.length("word").alias("length"))
     # Words of one length meet in neighbouring tasks, which then share filters.
-    return (by_length.repartitionByRange("length", "hash")
+    return (by_length.repartitionByRange(words.count() // TASK_WORDS + 1, "length", "hash")
             .mapInArrow(probe, "hash long, near_hash long"))
 
 

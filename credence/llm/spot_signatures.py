@@ -39,25 +39,27 @@ def add_signatures(rows: DataFrame, text: str = "text", name: str = "signatures"
     counts as a common word, so every text with a content word has a signature;
     one without has its whole text as the only one.  A missing or empty text has
     none.  Texts may be of any length, and repeated rows all get their result.
+    Other columns stay, but one called like the new one is replaced.
     """
+    words = f"{name} words"
     known = ", ".join(f"'{word}'" for word in ("", *common))
-    later = "".join(f", substring_index(get(_words, at + {step}), ':', -1)" for step in range(1, chain))
+    later = "".join(f", substring_index(get(`{words}`, at + {step}), ':', -1)" for step in range(1, chain))
     return (
-        rows.withColumn("_words", F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+        rows.withColumn(words, F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
         # Only content words stay; one after a common word is marked by it and a colon.
-        .withColumn("_words", F.expr(f"""
-            filter(transform(_words, (word, at) -> CASE
+        .withColumn(words, F.expr(f"""
+            filter(transform(`{words}`, (word, at) -> CASE
                 WHEN word IN ({known}) THEN NULL
                 WHEN at = 0 THEN concat(':', word)
-                WHEN _words[at - 1] IN ({known}) THEN concat(_words[at - 1], ':', word)
+                WHEN `{words}`[at - 1] IN ({known}) THEN concat(`{words}`[at - 1], ':', word)
                 ELSE word END), word -> word IS NOT NULL)"""))
         .withColumn(name, F.expr(f"""
-            filter(transform(_words, (word, at) ->
+            filter(transform(`{words}`, (word, at) ->
                 IF(contains(word, ':'), xxhash64(word{later}), NULL)), spot -> spot IS NOT NULL)"""))
         .withColumn(name, F.when(F.size(name) > 0, F.sort_array(F.array_distinct(name)))
                     .when(F.length(text) > 0, F.array(F.xxhash64(text)))
                     .otherwise(F.array().cast("array<long>")))
-        .drop("_words"))
+        .drop(words))
 
 
 def fingerprint(signatures: str) -> Column:
