@@ -9,8 +9,9 @@ patterns, to read off where each secret begins and ends.
 
 Matches of one kind do not overlap: the leftmost comes first, as long as it
 can be.  A private key goes on from its first line to its end marker; without
-one, to its last line of key text.  A missing or empty text has no secrets.  Repeated rows each get their
-own result, and columns other than doc_id and text are ignored.
+one, to its last line of key text.  Texts may be of any length.  A missing or
+empty text has no secrets, and an empty table no rows.  Repeated rows each get
+their own result, and columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations
@@ -114,25 +115,37 @@ def _suspects(search: Automaton, outside: np.ndarray, data: np.ndarray,
 
 
 def _exact_spans(exact: Automaton, keep: list, data: bytes) -> list[Span]:
-    """All matches in one stretch as (begin, kind, end), in that order."""
+    """All matches in one stretch as (begin, kind, end), in that order.
+
+    A walk that comes to a state at a place where an earlier one found nothing
+    more will not find more either, so the whole takes linear time.
+    """
     table, width, accepts, alive = exact.table, exact.width, exact.accepts, exact.alive
     read = exact.byte_class[np.frombuffer(data, np.uint8)].tolist()
     free = [0] * len(keep)
-    spans = []
+    # State of a fruitless walk at each byte, and the kinds it looked for.
+    barren, sought = [0] * len(data), [0] * len(data)
+    spans, change = [], 0
     for begin in range(len(data)):
-        open_kinds = sum(1 << k for k, at in enumerate(free) if at <= begin)
-        ends, state = {}, 1
+        if begin >= change:
+            open_kinds = sum(1 << k for k, at in enumerate(free) if at <= begin)
+            change = min((at for at in free if at > begin), default=len(data))
+        ends, state, path, useful = {}, 1, [], 0
         for at in range(begin, len(data)):
             state = table[state * width + read[at]]
-            if not alive[state] & open_kinds:
+            if not alive[state] & open_kinds or barren[at] == state and not open_kinds & ~sought[at]:
                 break
+            path.append(state)
             found = accepts[state] & open_kinds
             if found:
+                useful = len(path)
                 for kind in range(len(keep)):
                     if found >> kind & 1:
                         ends[kind] = at + 1
+        for at in range(useful, len(path)):
+            barren[begin + at], sought[begin + at] = path[at], open_kinds
         for kind, end in ends.items():
-            free[kind] = end
+            free[kind], change = end, begin + 1
             if keep[kind] is None or keep[kind].fullmatch(data, begin, end):
                 spans.append((begin, kind, end))
     return sorted(spans)
