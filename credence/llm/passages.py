@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from credence.llm.texts import documents, raw_texts, slices
+from credence.session import stored
 from credence.sources.tables import table_path
 
 WINDOW = 13
-#: Words of items that one automaton holds. More items are matched in blocks,
-#: so that what is sent to the executors stays within this size.
+#: Words of items that one automaton holds. More items are matched in blocks, one
+#: pass over the documents each, so that a task holds one automaton at a time.
 BLOCK_WORDS = 200_000
 #: A document is contaminated if one word in so many, or more, is hit.
 COVERAGE = 20
@@ -177,23 +178,22 @@ def _match(docs: DataFrame, items: DataFrame, window: int, schema: T.StructType,
 
     ``finish`` takes a record batch of ``docs`` and one dictionary of the
     fields of MATCHES for each row, and returns a batch of ``schema``.  It runs
-    in the pass over the last block, so one block takes one pass in all.
+    in the pass over the last block; the results of earlier ones are stored.
     """
     place, width = docs.columns.index("text"), len(docs.columns)
-    between = T.StructType([*docs.schema.fields, T.StructField("", T.StructType.fromDDL(MATCHES))])
-    kind = to_arrow_schema(between).field(width).type
+    held = "matches"
+    while held in map(str.lower, docs.columns):
+        held += "_"
+    between = T.StructType([*docs.schema.fields, T.StructField(held, T.StructType.fromDDL(MATCHES))])
+    arrow = to_arrow_schema(between)
 
     def hand_on(batch, found):
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)],
-                                          schema=to_arrow_schema(between))
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, arrow.field(width).type)], schema=arrow)
 
-    blocks = _blocks(items)
-    block = next(blocks)
-    while block is not None:
-        following = next(blocks, None)
+    def matched(block, end, result):
         shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def run(batches, shared=shared, end=finish if following is None else hand_on):
+        def run(batches):
             for batch in slices(batches):
                 earlier = batch.column(width).to_pylist() if batch.num_columns > width \
                     else [None] * batch.num_rows
@@ -212,9 +212,16 @@ def _match(docs: DataFrame, items: DataFrame, window: int, schema: T.StructType,
                                   "items": sorted(hit)})
                 yield end(batch.select(range(width)), found)
 
-        docs = docs.mapInArrow(run, schema if following is None else between)
+        return docs.mapInArrow(run, result), shared
+
+    blocks = _blocks(items)
+    block = next(blocks)
+    for following in blocks:
+        rows, shared = matched(block, hand_on, between)
+        docs = stored(rows, "matches")
+        shared.unpersist()
         block = following
-    return docs
+    return matched(block, finish, schema)[0]
 
 
 def match_items(docs: DataFrame, items: DataFrame, name: str = "matches",
@@ -223,8 +230,9 @@ def match_items(docs: DataFrame, items: DataFrame, name: str = "matches",
 
     ``name`` holds n_words, n_hit, spans (stretches of hit words, ends
     exclusive) and items (their ids, sorted as strings; an item without an id
-    is named "").  A missing text has no words.  An item without words matches
-    nothing.
+    is named "").  A missing or empty text has no words, and an item
+    without words matches nothing.  Without items nothing is hit.  Texts may be
+    of any length; repeated rows each get their result.
     """
     schema = T.StructType([*docs.schema.fields, T.StructField(name, T.StructType.fromDDL(MATCHES))])
     arrow = to_arrow_schema(schema)
