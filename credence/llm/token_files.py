@@ -35,8 +35,10 @@ END_ID = 2
 #: Lengths of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-#: Characters of distinct words that a task remembers before it starts afresh.
-REMEMBERED = 4_000_000
+#: Characters of distinct words that a task remembers.
+REMEMBERED = 8_000_000
+#: Bytes of text in a block. Common words are looked up once for each.
+BLOCK_BYTES = 8 << 20
 
 
 def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
@@ -116,7 +118,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     Blocks hold documents in ascending doc_id order, within a file and over the
     files (column ``part``).  A missing or empty text has the end id only.
-    Rows without a doc_id come first; repeated ids follow each other.
+    Rows without a doc_id come first; repeated ids follow each other.  A text of
+    any length lies in one block.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -126,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BLOCK_BYTES):
             ids = [x + end for x in _encoder(shared.value).encode(batch.column("text").to_pylist())]
             flat = np.frombuffer(b"".join(ids), "<u4")
             row = {"part": part, "before": before, "doc_ids": batch.column("doc_id").to_pylist(),

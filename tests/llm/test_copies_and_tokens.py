@@ -107,6 +107,15 @@ def test_words_encode_as_whole_texts():
         == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_forgotten_words_encode_alike(monkeypatch):
+    definition = token_files.read_tokenizer()
+    texts = odd_strings(6)
+    wanted = token_files.WordEncoder(definition).encode(texts)
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    encoder = token_files.WordEncoder(definition)
+    assert [encoder.encode([text])[0] for text in texts + texts] == wanted + wanted
+
+
 def test_token_files_follow_doc_id_order(spark, tmp_path):
     docs = spark.createDataFrame([(*row, 7) for row in ODD_TEXTS], "doc_id long, text string, part int")
     definition = token_files.read_tokenizer()

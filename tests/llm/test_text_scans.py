@@ -31,6 +31,19 @@ def test_secret_spans_equal_regular_expressions():
         == [expected_spans(t) for t in texts]
 
 
+def test_signed_tokens_equal_regular_expressions():
+    # Invented fragments; none is a real credential.
+    kind = next(k for k, rule in enumerate(secret_scan.RULES) if rule.kind == "signed_token")
+    pattern = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")
+    parts = ["eyJ", "eyJabcdefgh", ".", "x", "12345678", " ", "password=", "ab"]
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 60))) for _ in range(3000)]
+    found = [[(begin, end) for begin, k, end in spans if k == kind] for spans in secret_scan.scan_texts(pa.array(texts))]
+    assert found == [[m.span() for m in pattern.finditer(text)] for text in texts] and any(found)
+    # Quadratic time would take minutes here.
+    assert secret_scan.scan_texts(pa.array(["eyJ" * 100_000])) == [[]]
+
+
 def test_automaton_follows_quantifiers():
     draw = random.Random(2)
     for pattern in ("a{2,3}b?", "(ab|c)+", "[^a]a{2}", "a*b{1}c?", "(a|b{2,})c"):
@@ -140,13 +153,13 @@ def test_page_text_leaves_furniture_out(spark):
     "<div class='layout sidebar-right'><h1>Title</h1><p>One</p></div><div class='related'><article>x</article></div>",
 ])
 def test_layout_wrapper_keeps_its_article(body):
-    assert page_text.text_at(page_text.read_blocks(f"<html><body>{body}</body></html>"), None) == "Title\nOne"
+    assert page_text.page_text(f"<html><body>{body}</body></html>") == "Title\nOne"
 
 
 @pytest.mark.parametrize("start", ["<html><head><title>t</title><body>", "<head><meta charset='utf-8'><title>t</title>",
                                    "<title>t</title>"])
 def test_head_may_stay_open(start):
-    assert page_text.text_at(page_text.read_blocks(start + "<h1>Title</h1><p>One"), None) == "Title\nOne"
+    assert page_text.page_text(start + "<h1>Title</h1><p>One") == "Title\nOne"
 
 
 @pytest.mark.parametrize("first, second", [("text", "more"), ("intro", "text")])
@@ -156,9 +169,29 @@ def test_all_parts_of_an_article_stay(tag, first, second):
     texts = [long, short] if first == "text" else [short, long]
     html = (f"<body><div class='links'><a href='/'>home</a></div><{tag}><div class='{first}'><h1>Title</h1><p>{texts[0]}"
             f"</div><div class='{second}'><p>{texts[1]}</div></{tag}>")
-    assert page_text.text_at(page_text.read_blocks(html), None) == "\n".join(["Title", *map(str.strip, texts)])
+    assert page_text.page_text(html) == "\n".join(["Title", *map(str.strip, texts)])
 
 
 def test_title_before_the_article_stays():
     html = "<body><div class='page'><h1>Title</h1><article><p>One</p></article></div><p>&copy; Site"
-    assert page_text.text_at(page_text.read_blocks(html), None) == "Title\nOne"
+    assert page_text.page_text(html) == "Title\nOne"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<form id='all'><div><h1>Title</h1><p>One</p></div></form><div><form>User name</form></div>", "Title\nOne"),
+    ("<article><h1>Title</h1><p>We <em class='search'>search</em> on</p><p><span class='share'>Share</span></p></article>",
+     "Title\nWe search on"),
+    ("<article><h1>Title</h1><div class='social-history'><p>Old times.</p></div><div class='related-posts'><a href='/'>More"
+     "</a></div><div class='ad-slot'>Buy</div><div class='comments'><p>Nice</p></div></article>", "Title\nOld times."),
+    ("<div class='post'><header><h1>Title</h1></header><p>One</p></div><footer>end</footer>", "Title\nOne"),
+    ("<div><header><h1>Site</h1><nav>menu</nav></header><div class='text'><h2>Title</h2><p>One</p></div></div>", "Title\nOne"),
+])
+def test_names_and_tags_alone_do_not_drop_article_text(html, text):
+    assert page_text.page_text(f"<html><body>{html}</body></html>") == text
+
+
+@pytest.mark.parametrize("start, end", [("<div>x", ""), ("<div class='ad'>x", ""), ("<div class='login'><h1>x", ""), ("<div>", "</i>")])
+def test_deep_markup_takes_linear_time(start, end):
+    # Quadratic time would take minutes here.
+    html = start * 30_000 + end * 30_000
+    assert page_text.page_text(html, page_text.article_path(html)).count("x") == (0 if "ad" in start else html.count("x"))
