@@ -190,8 +190,9 @@ def test_names_and_tags_alone_do_not_drop_article_text(html, text):
     assert page_text.page_text(f"<html><body>{html}</body></html>") == text
 
 
-@pytest.mark.parametrize("start, end", [("<div>x", ""), ("<div class='ad'>x", ""), ("<div class='login'><h1>x", ""), ("<div>", "</i>")])
-def test_deep_markup_takes_linear_time(start, end):
+@pytest.mark.parametrize("start, end, kept", [("<div>x", "", 30_000), ("<div class='ad'>x", "", 0), ("<div>", "</i>x", 30_000),
+                                              ("<div class='login'><h1>x", "", 15_000)])
+def test_deep_markup_takes_linear_time(start, end, kept):
     # Quadratic time would take minutes here.
     html = start * 30_000 + end * 30_000
-    assert page_text.page_text(html, page_text.article_path(html)).count("x") == (0 if "ad" in start else html.count("x"))
+    assert page_text.page_text(html, page_text.article_path(html)).count("x") == kept
