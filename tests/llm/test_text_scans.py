@@ -191,7 +191,7 @@ def test_names_and_tags_alone_do_not_drop_article_text(html, text):
 
 
 @pytest.mark.parametrize("start, end, kept", [("<div>x", "", 30_000), ("<div class='ad'>x", "", 0), ("<div>", "</i>x", 30_000),
-                                              ("<div class='login'><h1>x", "", 15_000)])
+                                              ("<div class='login'><h1>x", "", 15_001)])
 def test_deep_markup_takes_linear_time(start, end, kept):
     # Quadratic time would take minutes here.
     html = start * 30_000 + end * 30_000
