@@ -28,6 +28,36 @@ def add_range_bucket(df: DataFrame, groups, order_col: str, buckets: int,
     return j.withColumn(name, F.coalesce(bucket, F.lit(0))).drop("__cuts")
 
 
+#: Groups of up to so many rows are not cut.
+SMALL_GROUP = 256
+
+
+def add_tie_bucket(df: DataFrame, groups, order_cols, buckets: int, name: str = "__bucket") -> DataFrame:
+    """As ``add_range_bucket``, but equal values may be cut further.
+
+    A value at a cut point has a bucket of its own, which is cut again by the
+    second order column, so that a group with few distinct values is spread as
+    well.  Small groups stay whole.
+    """
+    first, second = order_cols[:2]
+    probs = [i / buckets for i in range(1, buckets)]
+
+    def cuts(column, rows):
+        return F.when(F.count(F.lit(1)) > rows, F.array_distinct(
+            F.percentile_approx(column, probs, max(10000, 10 * buckets))))
+
+    # Groups too small to be cut have no row, so few are left.
+    by_group = df.groupBy(*groups).agg(cuts(first, SMALL_GROUP).alias("__cuts")).where("__cuts IS NOT NULL")
+    level = (2 * F.size(F.filter("__cuts", lambda c: c < F.col(first)))
+             + F.array_contains("__cuts", F.col(first)).cast("int"))
+    j = df.join(by_group, list(groups), "left").withColumn("__level", F.coalesce(level, F.lit(0))).drop("__cuts")
+    by_value = (j.where("__level % 2 = 1").groupBy(*groups, "__level")
+                .agg(cuts(second, SMALL_GROUP).alias("__cuts")).where("__cuts IS NOT NULL"))
+    within = F.coalesce(F.size(F.filter("__cuts", lambda c: c < F.col(second))), F.lit(0))
+    return (j.join(by_value, [*groups, "__level"], "left")
+            .withColumn(name, F.col("__level").cast("long") * buckets + within).drop("__cuts", "__level"))
+
+
 def bucket_offsets(df: DataFrame, groups, value_cols, bucket: str = "__bucket") -> DataFrame:
     """Exclusive running totals of ``value_cols`` over the buckets of each
     group: a small table with one row per (group, bucket)."""
@@ -38,11 +68,14 @@ def bucket_offsets(df: DataFrame, groups, value_cols, bucket: str = "__bucket")
                            for v in value_cols])
 
 
-def running_sums(df: DataFrame, groups, order_cols, value_cols, buckets: int = 64) -> DataFrame:
+def running_sums(df: DataFrame, groups, order_cols, value_cols, buckets: int = 64,
+                 split_ties: bool = False) -> DataFrame:
     """Adds ``{v}_before``: the sum of ``v`` over rows of the same group that
     come strictly earlier in ``order_cols`` (a total order within a group).
-    The first order column drives the buckets."""
-    b = add_range_bucket(df, groups, order_cols[0], buckets)
+    The first order column drives the buckets, and with ``split_ties`` the
+    second one cuts those that one value fills."""
+    b = add_tie_bucket(df, groups, order_cols, buckets) if split_ties \
+        else add_range_bucket(df, groups, order_cols[0], buckets)
     offsets = bucket_offsets(b, groups, value_cols)
     j = b.join(offsets, [*groups, "__bucket"], "left")
     w = (Window.partitionBy(*groups, "__bucket").orderBy(*order_cols)

@@ -43,9 +43,9 @@ DERIVED = ["CREDIT_DURATION", "ENDDATE_DIF", "DEBT_PERCENTAGE", "DEBT_CREDIT_DIF
            "last_DAYS_CREDIT", "BUREAU_AVG_LOAN_12M", "BUREAU_PCT_HIGH_DEBT_RATIO"]
 
 
-def trailing_credit_mean(bureau: DataFrame, n: int) -> DataFrame:
+def trailing_credit_mean(bureau: DataFrame, n: int, credit: str = CREDIT, split_ties: bool = False) -> DataFrame:
     """Mean DAYS_CREDIT over each credit and the n-1 credits before it in
-    the applicant's (DAYS_CREDIT, SK_ID_BUREAU) order; null until n credits
+    the applicant's (DAYS_CREDIT, ``credit``) order; null until n credits
     exist.
 
     Instead of a window over the applicant (one task per applicant), ranks
@@ -53,16 +53,16 @@ def trailing_credit_mean(bureau: DataFrame, n: int) -> DataFrame:
     back is an equi-join on (applicant, rank - n + 1): a heavy applicant is
     spread over many join keys.
     """
-    base = bureau.select(KEY, CREDIT, F.col("DAYS_CREDIT").cast("double").alias("d"),
+    base = bureau.select(KEY, credit, F.col("DAYS_CREDIT").cast("double").alias("d"),
                          F.lit(1).alias("one"))
-    ranked = running_sums(base, [KEY], ["d", CREDIT], ["one", "d"])
-    ranked = ranked.select(KEY, CREDIT, F.col("one_before").alias("rank"), "d",
+    ranked = running_sums(base, [KEY], ["d", credit], ["one", "d"], split_ties=split_ties)
+    ranked = ranked.select(KEY, credit, F.col("one_before").alias("rank"), "d",
                            F.col("d_before").alias("before"))
     back = ranked.select(KEY, (F.col("rank") + (n - 1)).alias("rank"),
                          F.col("before").alias("before_start"))
     j = ranked.join(back, [KEY, "rank"], "left")
     total = F.col("before") + F.col("d") - F.col("before_start")
-    return j.select(CREDIT, F.when(F.col("rank") >= n - 1, total / n).alias("BUREAU_AVG_LOAN_12M"))
+    return j.select(credit, F.when(F.col("rank") >= n - 1, total / n).alias("BUREAU_AVG_LOAN_12M"))
 
 
 def derive_credit_features(bureau: DataFrame) -> DataFrame:
@@ -132,3 +132,14 @@ def bureau_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     features = bureau_rollup_features(table, vocab)
     extra = [("bur_count", F.count(F.lit(1)), "BUR_COUNT", "SIZE")]
     return stored(rollup_long(table, KEY, features, ROLLUP_STATS, extra=extra), "bureau-rollup")
+
+
+def skewed_applicant_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 12-credit mean of each credit in the register.
+
+    One applicant may hold a third of all credits, many of them opened on the
+    same day; those are shared among tasks too.
+    """
+    credits = read_table(spark, base_dir, "credit_register")
+    means = trailing_credit_mean(credits, 12, "CREDIT_ID", split_ties=True)
+    return credits.select("CREDIT_ID", KEY, "DAYS_CREDIT").join(means, "CREDIT_ID")

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from credence.streaming import feeds
 from credence.plans import rollup_upsert
-from credence.plans import (application, bureau, credit_card, feature_jobs, filters, installments, loading,
-                            modeling, overview, pos_cash, previous, profiling, scoring,
-                            training)
+from credence.plans import (application, bureau, credit_card, drift, feature_jobs, filters, installments, loading,
+                            modeling, overview, panel, pos_cash, preparation, previous, profiling, scoring,
+                            training, trends)
 
 JOBS = {
     "application_clean": application.application_clean,
@@ -93,6 +93,14 @@ JOBS = {
     "bureau_balance_stream_status_counts": feeds.bureau_balance_stream_status_counts,
     "card_stream_overlimit_alerts": feeds.card_stream_overlimit_alerts,
     "previous_rollup_upsert": rollup_upsert.previous_rollup_upsert,
+    "saved_preparation_replay": preparation.saved_preparation_replay,
+    "peak_valley_binning": trends.peak_valley_binning,
+    "instalment_settlement_stream": feeds.instalment_settlement_stream,
+    "applicant_month_panel": panel.applicant_month_panel,
+    "arrears_roll_rates": panel.arrears_roll_rates,
+    "skewed_applicant_windows": bureau.skewed_applicant_windows,
+    "value_share_selection": drift.value_share_selection,
+    "applicant_drift_report": drift.applicant_drift_report,
 }
 
 KEYS = {
@@ -176,4 +184,12 @@ KEYS = {
     "bureau_balance_stream_status_counts": ["SK_ID_BUREAU"],
     "card_stream_overlimit_alerts": ["SK_ID_PREV", "MONTHS_BALANCE"],
     "previous_rollup_upsert": ["SK_ID_CURR"],
+    "saved_preparation_replay": ["SK_ID_CURR", "source", "feature"],
+    "peak_valley_binning": ["feature", "trend"],
+    "instalment_settlement_stream": ["INSTALMENT_ID"],
+    "applicant_month_panel": ["SK_ID_CURR", "MONTHS_BALANCE"],
+    "arrears_roll_rates": ["from_status", "to_status"],
+    "skewed_applicant_windows": ["CREDIT_ID"],
+    "value_share_selection": ["column_name"],
+    "applicant_drift_report": ["feature"],
 }

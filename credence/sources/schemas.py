@@ -83,6 +83,14 @@ KEY_COLUMNS = {
 }
 
 RAW_TABLES = list(SCHEMA_DDL)
+#: Further feeds, which the feature jobs do not read.
+FEED_DDL = {
+    "credit_register": "CREDIT_ID bigint, SK_ID_CURR bigint, DAYS_CREDIT int",
+    "instalment_schedule": """
+        INSTALMENT_ID bigint, SK_ID_PREV bigint, SK_ID_CURR bigint, NUM_INSTALMENT_NUMBER int,
+        DAYS_INSTALMENT int, DUE_CENTS bigint""",
+    "payment_receipts": "PAYMENT_ID bigint, INSTALMENT_ID bigint, DAYS_ENTRY_PAYMENT int, PAID_CENTS bigint",
+}
 HISTORY_TABLES = ["bureau", "bureau_balance", "previous_application", "pos_cash_balance",
                   "installments_payments", "credit_card_balance"]
 
@@ -99,4 +107,4 @@ def _parse(ddl: str) -> T.StructType:
     return T.StructType(fields)
 
 
-TABLE_SCHEMAS = {name: _parse(ddl) for name, ddl in SCHEMA_DDL.items()}
+TABLE_SCHEMAS = {name: _parse(ddl) for name, ddl in (SCHEMA_DDL | FEED_DDL).items()}

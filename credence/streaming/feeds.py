@@ -10,16 +10,22 @@ always equals the batch computation over everything read so far.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from credence.session import run_folder
 from credence.sources.schemas import TABLE_SCHEMAS
-from credence.sources.tables import nan_to_null
+from credence.sources.tables import nan_to_null, read_table
 from credence.streaming.upsert import batch_writer, create_table, read_latest
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+#: Files that one batch reads at most.
+FILES_PER_BATCH = 200
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A table as a stream: ``source`` is a folder of Parquet files or a
     single file; rows are checked against the declared schema."""
     stream = (spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -27,16 +33,23 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger:
     return nan_to_null(stream)
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(spark: SparkSession, query_builder, checkpoint: str):
+    """Read all files that are there.  State lies in RocksDB, on disk, as it
+    grows with the number of keys."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if q.exception():
         raise q.exception()
 
 
 def _upsert(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
     create_table(stream.sparkSession, table_dir, stream.schema)
-    _run(stream.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint)
 
 
 def _table_source(base_dir: str, table: str) -> str:
@@ -72,8 +85,6 @@ def run_installment_totals(spark: SparkSession, source: str, work_dir: str) -> D
 
 
 def installment_totals_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     paid_schema = T.StructType([f for f in T._parse_datatype_string(LOAN_TOTALS).fields
                                 if f.name != "total_due"])
     due_schema = T.StructType([T.StructField("SK_ID_PREV", T.LongType()),
@@ -106,7 +117,6 @@ def run_pos_latest(spark: SparkSession, source: str, work_dir: str) -> DataFrame
         *[F.max_by(c, F.when(F.col(c).isNotNull(), month)).alias(c) for c in POS_COLUMNS])
     _upsert(latest, f"{work_dir}/latest", f"{work_dir}/_checkpoints/latest")
     schema = TABLE_SCHEMAS["pos_cash_balance"]
-    from pyspark.sql import types as T
     ordered = T.StructType([schema["SK_ID_CURR"], schema["SK_ID_PREV"], schema["MONTHS_BALANCE"],
                             *[schema[c] for c in POS_COLUMNS]])
     return read_latest(spark, f"{work_dir}/latest", ["SK_ID_CURR", "SK_ID_PREV"], ordered)
@@ -133,7 +143,6 @@ def run_bureau_status_counts(spark: SparkSession, source: str, work_dir: str) ->
         F.count_if((st == "X") | st.isNull()).alias("unknown_months"),
         F.min("MONTHS_BALANCE").alias("first_month"), F.max("MONTHS_BALANCE").alias("last_month"))
     _upsert(counts, f"{work_dir}/counts", f"{work_dir}/_checkpoints/counts")
-    from pyspark.sql import types as T
     schema = T._parse_datatype_string(
         "SK_ID_BUREAU bigint, months bigint, arrears_months bigint, worst_status int, "
         "closed_months bigint, unknown_months bigint, first_month int, last_month int")
@@ -159,7 +168,7 @@ def run_card_alerts(spark: SparkSession, source: str, work_dir: str) -> DataFram
                   .select("SK_ID_PREV", "MONTHS_BALANCE", "SK_ID_CURR", "AMT_BALANCE",
                           "AMT_CREDIT_LIMIT_ACTUAL",
                           (F.col("AMT_BALANCE") - F.col("AMT_CREDIT_LIMIT_ACTUAL")).alias("over_limit")))
-    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/alerts"),
+    _run(spark, alerts.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/alerts"),
          f"{work_dir}/_checkpoints/alerts")
     return spark.read.schema(alerts.schema).parquet(f"{work_dir}/alerts")
 
@@ -167,3 +176,48 @@ def run_card_alerts(spark: SparkSession, source: str, work_dir: str) -> DataFram
 def card_stream_overlimit_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     return run_card_alerts(spark, _table_source(base_dir, "credit_card_balance"),
                            work_dir or run_folder(spark, "card-stream"))
+
+
+# --- instalments: settlement by receipts ------------------------------------
+
+DAY_TOTALS = "INSTALMENT_ID bigint, DAYS_ENTRY_PAYMENT int, receipts bigint, paid_cents bigint"
+
+
+def run_settlement(spark: SparkSession, source: str, schedule: DataFrame, work_dir: str) -> DataFrame:
+    """Settle the scheduled instalments by the receipts that have arrived.
+
+    The stream keeps which receipts it has seen and what was paid for each
+    instalment on each day.  A late receipt changes its own day's total only;
+    the day on which an instalment was settled follows from the totals, so it
+    moves as needed.  Receipts without a scheduled instalment are written to
+    ``work_dir/unmatched``.
+    """
+    receipts = read_stream(spark, source, "payment_receipts").dropDuplicates(["PAYMENT_ID"])
+    days = receipts.groupBy("INSTALMENT_ID", "DAYS_ENTRY_PAYMENT").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("PAID_CENTS").alias("paid_cents"))
+    _upsert(days, f"{work_dir}/days", f"{work_dir}/_checkpoints/days")
+    unmatched = receipts.join(schedule.select("INSTALMENT_ID"), "INSTALMENT_ID", "left_anti")
+    _run(spark, unmatched.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/unmatched"),
+         f"{work_dir}/_checkpoints/unmatched")
+    return settle(schedule, read_latest(spark, f"{work_dir}/days", ["INSTALMENT_ID", "DAYS_ENTRY_PAYMENT"],
+                                        T._parse_datatype_string(DAY_TOTALS)))
+
+
+def settle(schedule: DataFrame, days: DataFrame) -> DataFrame:
+    """When the payments of each instalment first reached what was due."""
+    order = Window.partitionBy("INSTALMENT_ID").orderBy("DAYS_ENTRY_PAYMENT")
+    paid = days.withColumn("so_far", F.sum("paid_cents").over(order))
+    due = schedule.select("INSTALMENT_ID", "SK_ID_PREV", "SK_ID_CURR", "DAYS_INSTALMENT", "DUE_CENTS")
+    # An instalment has one row for each day on which something was paid.
+    settled = due.join(paid, "INSTALMENT_ID", "left").groupBy(*due.columns).agg(
+        F.coalesce(F.sum("receipts"), F.lit(0)).alias("receipts"),
+        F.coalesce(F.sum("paid_cents"), F.lit(0)).alias("paid_cents"),
+        F.min(F.when(F.col("so_far") >= F.col("DUE_CENTS"), F.col("DAYS_ENTRY_PAYMENT"))).alias("settled_day"))
+    return settled.select("INSTALMENT_ID", "SK_ID_PREV", "SK_ID_CURR", "DUE_CENTS", "receipts", "paid_cents",
+                          "settled_day", (F.col("settled_day") - F.col("DAYS_INSTALMENT")).alias("days_late"))
+
+
+def instalment_settlement_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return run_settlement(spark, _table_source(base_dir, "payment_receipts"),
+                          read_table(spark, base_dir, "instalment_schedule"),
+                          work_dir or run_folder(spark, "settlement-stream"))

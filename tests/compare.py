@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["application_train", "application_test", "bureau", "bureau_balance",
           "previous_application", "pos_cash_balance", "installments_payments",
-          "credit_card_balance"]
+          "credit_card_balance", "credit_register", "instalment_schedule", "payment_receipts"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
