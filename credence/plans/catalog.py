@@ -101,6 +101,7 @@ JOBS = {
     "skewed_applicant_windows": bureau.skewed_applicant_windows,
     "value_share_selection": drift.value_share_selection,
     "applicant_drift_report": drift.applicant_drift_report,
+    "feature_job_iv_report": feature_jobs.feature_job_iv_report,
 }
 
 KEYS = {
@@ -192,4 +193,5 @@ KEYS = {
     "skewed_applicant_windows": ["CREDIT_ID"],
     "value_share_selection": ["column_name"],
     "applicant_drift_report": ["feature"],
+    "feature_job_iv_report": ["job", "feature", "form"],
 }
