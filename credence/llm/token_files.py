@@ -33,7 +33,7 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 #: Lengths of the four ranks that a control byte describes.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 #: Characters of distinct words that a task remembers.
 REMEMBERED = 8_000_000
@@ -56,8 +56,10 @@ def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[:len(ids)] = extra
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    # No more bytes of each rank are looked at than the longest takes.
+    width = int(extra.max(initial=0)) + 1
+    data = ranks.view(np.uint8).reshape(-1, 4)[:, :width][np.arange(width, dtype=np.uint8) <= extra[:, None]]
     return {"table": table[order].astype("<u4").tobytes(), "control": control.tobytes(),
             "data": data.tobytes()}
 
@@ -65,9 +67,10 @@ def pack_ids(ids: np.ndarray) -> dict[str, bytes]:
 def unpack_ids(table: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ids that ``pack_ids`` encoded."""
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
-    ranks = np.zeros((count, 4), np.uint8)
-    ranks[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return np.frombuffer(table, "<u4")[ranks.view("<u4").ravel()]
+    width = {1: 1, 2: 2}.get(int(lengths.max(initial=1)), 4)
+    ranks = np.zeros((count, width), np.uint8)
+    ranks[np.arange(width, dtype=np.uint8) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    return np.frombuffer(table, "<u4")[ranks.view(f"<u{width}").ravel()]
 
 
 class WordEncoder:

@@ -105,7 +105,8 @@ class WordCache:
         for kind, chosen in ((self.later, follows), (self.first, ~follows)):
             coded = words.filter(pa.array(chosen)).dictionary_encode()
             place[chosen] = coded.indices.to_numpy() + len(ids)
-            ids += kind.ids(coded.dictionary.to_pylist())
+            # NumPy turns strings into Python's several times as fast as Arrow does.
+            ids += kind.ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         found = pa.array(ids, pa.large_binary()).take(pa.array(place))
         ends = np.frombuffer(found.buffers()[1], np.int64)[starts].tolist()
         data = (found.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
