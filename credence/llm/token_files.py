@@ -19,6 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,17 +94,17 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         # Words that begin with a space can share one string, as no token spans
         # it; others, the first words of texts, are strings of their own.
-        if not all(word[:1] == " " for word in words):
+        column = pa.array(words, pa.string())
+        if not pc.all(pc.starts_with(column, " ")).as_py():
             return [ids.tobytes() for ids in self._ids(words)]
         out: list[bytes] = []
+        lengths = pc.binary_length(column).to_numpy()
         for begin in range(0, len(words), 4096):
-            part = words[begin:begin + 4096]
-            ids = next(self._ids(["".join(part)]))
+            ids = next(self._ids(["".join(words[begin:begin + 4096])]))
             ends = np.cumsum(self.size[ids])
-            lengths = list(accumulate(len(word.encode()) for word in part))
-            cuts = (4 * np.searchsorted(ends, lengths) + 4).tolist()
+            cuts = (4 * np.searchsorted(ends, np.cumsum(lengths[begin:begin + 4096])) + 4).tolist()
             whole = ids.tobytes()
-            out += [whole[begin:end] for begin, end in zip([0, *cuts], cuts)]
+            out += [whole[first:last] for first, last in zip([0, *cuts], cuts)]
         return out
 
     def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
