@@ -22,7 +22,6 @@ from credence.streaming.upsert import batch_writer, create_table, read_latest
 
 #: Files that one batch reads at most.
 FILES_PER_BATCH = 200
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -33,23 +32,17 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger:
     return nan_to_null(stream)
 
 
-def _run(spark: SparkSession, query_builder, checkpoint: str):
-    """Read all files that are there.  State lies in RocksDB, on disk, as it
-    grows with the number of keys."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        q.awaitTermination()
-    finally:
-        spark.conf.set(STATE_STORE, before)
+def _run(query_builder, checkpoint: str):
+    """Read all files that are there."""
+    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
     if q.exception():
         raise q.exception()
 
 
 def _upsert(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
     create_table(stream.sparkSession, table_dir, stream.schema)
-    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint)
+    _run(stream.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint)
 
 
 def _table_source(base_dir: str, table: str) -> str:
@@ -168,7 +161,7 @@ def run_card_alerts(spark: SparkSession, source: str, work_dir: str) -> DataFram
                   .select("SK_ID_PREV", "MONTHS_BALANCE", "SK_ID_CURR", "AMT_BALANCE",
                           "AMT_CREDIT_LIMIT_ACTUAL",
                           (F.col("AMT_BALANCE") - F.col("AMT_CREDIT_LIMIT_ACTUAL")).alias("over_limit")))
-    _run(spark, alerts.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/alerts"),
+    _run(alerts.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/alerts"),
          f"{work_dir}/_checkpoints/alerts")
     return spark.read.schema(alerts.schema).parquet(f"{work_dir}/alerts")
 
@@ -197,7 +190,7 @@ def run_settlement(spark: SparkSession, source: str, schedule: DataFrame, work_d
         F.count(F.lit(1)).alias("receipts"), F.sum("PAID_CENTS").alias("paid_cents"))
     _upsert(days, f"{work_dir}/days", f"{work_dir}/_checkpoints/days")
     unmatched = receipts.join(schedule.select("INSTALMENT_ID"), "INSTALMENT_ID", "left_anti")
-    _run(spark, unmatched.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/unmatched"),
+    _run(unmatched.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/unmatched"),
          f"{work_dir}/_checkpoints/unmatched")
     return settle(schedule, read_latest(spark, f"{work_dir}/days", ["INSTALMENT_ID", "DAYS_ENTRY_PAYMENT"],
                                         T._parse_datatype_string(DAY_TOTALS)))
