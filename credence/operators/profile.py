@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from credence.functions.sql import ident, inline_of, literal, named_struct
 from credence.operators.clean import FLOATING_TYPES, numeric_columns
+from credence.operators.quantiles import exact_quantiles
 
 
 def unpivot_values(df: DataFrame, columns, ids=(), name="column_name", value="x",
@@ -57,6 +58,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
                       F.coalesce(F.col("infinite"), F.lit(0)).cast("long").alias("infinite"))
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+
+
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """All rows, distinct rows (null equals null) and extra copies.
 
@@ -81,11 +85,12 @@ def describe(df: DataFrame, columns, exact: bool = True, accuracy: int = 10000)
     at most count / accuracy, which keeps the aggregate buffer bounded.
     """
     long = unpivot_values(df, columns).where(F.col("x").isNotNull())
-    q = (F.percentile("x", [0.25, 0.5, 0.75]) if exact
-         else F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy))
+    quartiles = [] if exact else [F.percentile_approx("x", QUARTILES, accuracy).alias("q")]
     stats = long.groupBy("column_name").agg(
         F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), q.alias("q"), F.max("x").alias("max"))
+        F.min("x").alias("min"), F.max("x").alias("max"), *quartiles)
+    if exact:
+        stats = stats.join(exact_quantiles(long, ["column_name"], QUARTILES, name="q"), "column_name")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(stats, "column_name", "left")
     return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
@@ -125,7 +130,7 @@ def box_stats(long: DataFrame, group_cols) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group of a long
     (group..., x) frame: one aggregate for the quartiles, joined back (one
     row per group) for the whisker pass."""
-    q = long.groupBy(*group_cols).agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q"))
+    q = exact_quantiles(long, list(group_cols), QUARTILES, name="q")
     q = q.select(*group_cols, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"))
     q = q.withColumns({"lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from credence.operators import profile
 from credence.operators.clean import narrowing_plan, numeric_columns, sanitize_name, string_columns
+from credence.operators.quantiles import exact_quantiles
 from credence.plans.pos_cash import load_pos, snapshot_flags, snapshots
+from credence.session import stored
 from credence.sources.schemas import RAW_TABLES
 from credence.sources.tables import read_table
 
@@ -110,9 +112,8 @@ def winsorize_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     and 99th percentiles; nulls stay null."""
     snap = labelled_snapshots(spark, base_dir)
     cols = varying_columns(snap, numeric_columns(snap, exclude=IDS + ("TARGET",)))
-    long = profile.unpivot_values(snap, cols, ids=["SK_ID_PREV"])
-    bounds = (long.where(F.col("x").isNotNull()).groupBy("column_name")
-              .agg(F.percentile("x", [0.01, 0.99]).alias("b")))
+    long = profile.unpivot_values(stored(snap, "snapshots"), cols, ids=["SK_ID_PREV"])
+    bounds = exact_quantiles(long, ["column_name"], [0.01, 0.99], name="b")
     # One row per clipped column: bounded by the schema.
     out = long.join(F.broadcast(bounds), "column_name")
     return out.select("SK_ID_PREV", "column_name",
