@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credence.functions.columns import finite_or_null
 from credence.functions.sql import ident, literal
 from credence.session import ensure_wide_codegen
 
@@ -38,15 +37,6 @@ def stat_expr(column, stat: str) -> Column:
     return STAT_FUNCS[stat](col)
 
 
-def rollup_exprs(features, stats=ROLLUP_STATS, name=lambda f, s: f"{f}_{s}") -> list[Column]:
-    """Aliased aggregate expressions for every (feature, stat) pair.
-
-    ``features`` maps an output feature name to a column or expression.
-    """
-    items = features.items() if isinstance(features, dict) else [(f, F.col(f)) for f in features]
-    return [stat_expr(expr, s).alias(name(f, s)) for f, expr in items for s in stats]
-
-
 def to_long(wide: DataFrame, keys, cells) -> DataFrame:
     """Unpivot wide aggregate columns into (keys..., feature, stat, value).
 
@@ -137,10 +127,6 @@ def distinct_values(df: DataFrame, columns) -> dict[str, list]:
     return out
 
 
-def null_nonfinite(c: Column) -> Column:
-    return finite_or_null(c)
-
-
 def mode_value(column: str) -> Column:
     """Most frequent non-null value; ties go to the smallest value."""
     return F.mode(F.col(column), True)

@@ -38,10 +38,6 @@ def floating_columns(df: DataFrame, exclude=()) -> list[str]:
             if isinstance(f.dataType, FLOATING_TYPES) and f.name not in exclude]
 
 
-def columns_containing(df: DataFrame, token: str) -> list[str]:
-    return [c for c in df.columns if token in c]
-
-
 def mask_days(df: DataFrame, token: str = "DAYS") -> DataFrame:
     """Null every value >= 0 in columns whose name contains ``token``.
 
@@ -89,10 +85,6 @@ def cap_infinite(df: DataFrame, columns) -> DataFrame:
     return out.drop(*[f"__{s}_{c}" for c in columns for s in ("hi", "lo")])
 
 
-def fill_constant(df: DataFrame, value, columns=None) -> DataFrame:
-    return df.na.fill(value, subset=columns)
-
-
 # Characters that some model libraries refuse in feature names.
 _UNSAFE_NAME_CHARS = "{}[]:,\"'"
 _UNSAFE_RE = re.compile("[" + re.escape(_UNSAFE_NAME_CHARS) + "]")
@@ -102,28 +94,6 @@ def sanitize_name(name: str) -> str:
     return _UNSAFE_RE.sub("", name)
 
 
-def sanitize_columns(df: DataFrame) -> DataFrame:
-    """Strip unsafe characters from names; refuse names that then clash."""
-    clean = [sanitize_name(c) for c in df.columns]
-    lowered = [c.lower() for c in clean]
-    if len(set(lowered)) != len(lowered):
-        dupes = sorted({c for c in lowered if lowered.count(c) > 1})
-        raise ValueError(f"column names clash after sanitizing: {dupes[:10]}")
-    return df.toDF(*clean)
-
-
-def dedupe_columns(df: DataFrame) -> DataFrame:
-    """Keep the first of several columns sharing a name (case-insensitive)."""
-    seen, keep = set(), []
-    for i, c in enumerate(df.columns):
-        if c.lower() not in seen:
-            seen.add(c.lower())
-            keep.append(i)
-    tmp = [f"__c{i}" for i in range(len(df.columns))]
-    renamed = df.toDF(*tmp)
-    return renamed.select(*[F.col(tmp[i]).alias(df.columns[i]) for i in keep])
-
-
 # Integer types in widening order, with their inclusive ranges.
 INTEGER_RANGES = [("tinyint", -128, 127), ("smallint", -32768, 32767),
                   ("int", -2147483648, 2147483647),
@@ -174,9 +144,3 @@ def narrowing_plan(df: DataFrame, table_name: str = "") -> DataFrame:
     return j.select(F.lit(table_name).alias("table_name"), "column_name", "input_type",
                     F.col("mn").alias("min_value"), F.col("mx").alias("max_value"),
                     choice.alias("narrow_type"))
-
-
-def apply_narrowing(df: DataFrame, plan_rows) -> DataFrame:
-    """Cast columns to the narrow types of a collected narrowing plan."""
-    types = {r["column_name"]: r["narrow_type"] for r in plan_rows}
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})

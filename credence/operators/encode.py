@@ -40,27 +40,37 @@ def dummy_expr(column: str, value) -> Column:
     return hit.cast("int")
 
 
-def dummy_sql(column: str, value) -> str:
-    c = ident(column)
-    if value is None:
-        return f"CAST({c} IS NULL AS INT)"
-    return f"CAST(coalesce({c} = {literal(value)}, false) AS INT)"
-
-
-def one_hot_sql(vocabulary: dict[str, list], nan_column: bool = True) -> dict[str, str]:
-    """Dummy name -> 0/1 SQL expression (cheap to build for wide vocabularies)."""
-    return {name: dummy_sql(col, v) for name, col, v in dummy_specs(vocabulary, nan_column)}
+def rollup_categories(df: DataFrame, key: str, vocabulary: dict[str, list], prefix: str = "") -> DataFrame:
+    """``ROLLUP_STATS`` of every dummy per key: (key, feature, stat, value).
+
+    The dummies are never written out.  A dummy is 1 in as many rows as its
+    category has and 0 in the others, so all statistics follow from the number
+    of rows per key and category.
+    """
+    columns = list(vocabulary)
+    cells = ", ".join(f"{i}, CAST({ident(c)} AS STRING)" for i, c in enumerate(columns))
+    counts = (df.selectExpr(ident(key), f"stack({len(columns)}, {cells}) AS (source, category)")
+              .groupBy(key, "source", "category").agg(F.count(F.lit(1)).alias("rows")))
+    # A missing category has a slot without a colon.
+    slot = F.concat("source", F.coalesce(F.concat(F.lit(":"), "category"), F.lit("")))
+    per_key = counts.groupBy(key).agg(
+        F.sum(F.when(F.col("source") == 0, F.col("rows"))).alias("n"),
+        F.map_from_entries(F.collect_list(F.struct(slot.alias("slot"), "rows"))).alias("hits"))
+    dummies = ", ".join(
+        f"struct({literal(prefix + name)}, {literal(str(columns.index(c)) + ('' if v is None else f':{v}'))})"
+        for name, c, v in dummy_specs(vocabulary))
+    return (per_key.selectExpr(ident(key), "n", "hits", f"inline(array({dummies})) AS (feature, slot)")
+            .selectExpr(ident(key), "feature", "CAST(n AS DOUBLE) AS n",
+                        "CAST(coalesce(hits[slot], 0) AS DOUBLE) AS ones")
+            .selectExpr(ident(key), "feature", """stack(5,
+                'MIN', IF(ones = n, 1D, 0D), 'MAX', IF(ones > 0, 1D, 0D), 'MEAN', ones / n,
+                'VAR', IF(n > 1, ones * (n - ones) / (n * (n - 1)), NULL), 'SUM', ones) AS (stat, value)"""))
 
 
 def fit_one_hot(df: DataFrame, columns) -> dict[str, list]:
     return distinct_values(df, columns)
 
 
-def one_hot_features(vocabulary: dict[str, list], nan_column: bool = True) -> dict[str, Column]:
-    """Dummy name -> 0/1 expression, for use inside an aggregate or select."""
-    return {name: dummy_expr(col, v) for name, col, v in dummy_specs(vocabulary, nan_column)}
-
-
 def one_hot_long(df: DataFrame, keys, vocabulary: dict[str, list]) -> DataFrame:
     """Long form: one row per (keys..., dummy) with its source and 0/1 flag."""
     structs = [F.struct(F.lit(name).alias("dummy"), F.lit(col).alias("source_column"),

@@ -11,10 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from credence.functions.sql import ident, inline_of, literal, named_struct
-from credence.operators.clean import FLOATING_TYPES, numeric_columns
+from credence.operators.clean import FLOATING_TYPES
 from credence.operators.quantiles import exact_quantiles
 
 
@@ -186,19 +185,10 @@ def value_frequencies(df: DataFrame, table_name: str, columns) -> DataFrame:
         (F.col("rows") / F.col("__total")).alias("share"))
 
 
-def is_numeric(dtype) -> bool:
-    return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-                              T.FloatType, T.DoubleType, T.DecimalType))
-
-
 def union_all(frames) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def numeric_except(df: DataFrame, exclude) -> list[str]:
-    return numeric_columns(df, exclude=exclude)
-
-
 def clip(c: Column, lo: Column, hi: Column) -> Column:
     """Clip to [lo, hi]; a missing value stays missing."""
     return F.when(c.isNotNull(), F.least(F.greatest(c, lo), hi))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from credence.functions.columns import flag, safe_ratio
 from credence.operators.aggregate import ROLLUP_STATS, rollup_long, share_of
 from credence.operators.clean import numeric_columns
-from credence.functions.sql import ident, project
-from credence.operators.encode import fit_one_hot, one_hot_sql
+from credence.operators.encode import fit_one_hot, rollup_categories
 from credence.operators.ranking import running_sums
 from credence.session import stored
 from credence.sources.tables import read_table
@@ -105,33 +104,20 @@ def bureau_credit_derived_features(spark: SparkSession, base_dir: str) -> DataFr
     return df.select(CREDIT, KEY, *DERIVED)
 
 
-def credit_level_table(spark: SparkSession, base_dir: str,
-                       encode=("CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE")) -> DataFrame:
-    """Credits with derived features, their month summary (nulls for credits
-    without months) and one-hot dummies of ``encode``; month rows are
-    summarised per credit before the join."""
-    bureau = read_table(spark, base_dir, "bureau")
-    derived = derive_credit_features(bureau)
-    summary = balance_summary(read_table(spark, base_dir, "bureau_balance"))
-    table = derived.join(summary, CREDIT, "left")
-    vocab = fit_one_hot(bureau, list(encode))
-    return table, vocab
-
-
-def bureau_rollup_features(table: DataFrame, vocab) -> dict:
-    # Dummies stay expressions: as columns, values that differ in case would clash.
-    features = {c: ident(c) for c in numeric_columns(table, exclude=(KEY, CREDIT))}
-    return features | one_hot_sql(vocab)
+CATEGORIES = ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"]
 
 
 def bureau_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-level rollup: month summaries per credit joined to credits, then
-    five statistics of every credit-level number per applicant (long form),
-    plus the applicant's credit count."""
-    table, vocab = credit_level_table(spark, base_dir)
-    features = bureau_rollup_features(table, vocab)
+    five statistics of every credit-level number and category per applicant
+    (long form), plus the applicant's credit count."""
+    bureau = read_table(spark, base_dir, "bureau")
+    summary = balance_summary(read_table(spark, base_dir, "bureau_balance"))
+    table = derive_credit_features(bureau).join(summary, CREDIT, "left")
     extra = [("bur_count", F.count(F.lit(1)), "BUR_COUNT", "SIZE")]
-    return stored(rollup_long(table, KEY, features, ROLLUP_STATS, extra=extra), "bureau-rollup")
+    numbers = rollup_long(table, KEY, numeric_columns(table, exclude=(KEY, CREDIT)), ROLLUP_STATS, extra=extra)
+    categories = rollup_categories(bureau, KEY, fit_one_hot(bureau, CATEGORIES))
+    return stored(numbers.unionByName(categories), "bureau-rollup")
 
 
 def skewed_applicant_windows(spark: SparkSession, base_dir: str) -> DataFrame:

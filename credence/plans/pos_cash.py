@@ -9,7 +9,7 @@ from credence.functions.columns import flag, ieee_ratio
 from credence.operators.aggregate import ROLLUP_STATS, latest_snapshot, mode_value, rollup_long
 from credence.operators.clean import cap_infinite, numeric_columns
 from credence.functions.sql import ident
-from credence.operators.encode import fit_one_hot, one_hot_sql
+from credence.operators.encode import fit_one_hot, rollup_categories
 from credence.session import stored
 from credence.sources.tables import read_table
 
@@ -88,19 +88,17 @@ def pos_cash_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     ('POS_FILTER_'), and the counts of completed and overdue loans."""
     pos = load_pos(spark, base_dir)
     monthly = derive_monthly_features(distinct_months(pos))
-    vocab = fit_one_hot(pos, [STATUS])
     features = {f"POS_{c}": ident(c) for c in numeric_columns(monthly, exclude=(LOAN, KEY))}
-    features.update({f"POS_{n}": e for n, e in one_hot_sql(vocab).items()})
-    month_part = rollup_long(monthly, KEY, features, ROLLUP_STATS)
+    month_part = rollup_long(monthly, KEY, features, ROLLUP_STATS).unionByName(
+        rollup_categories(monthly, KEY, fit_one_hot(pos, [STATUS]), "POS_"))
 
     # Monthly features too are taken at their last known value, not derived anew.
     snap = stored(loan_flags(snapshots(monthly)), "pos-cash-snapshots")
     snap_features = {f"POS_FILTER_{c}": ident(c) for c in numeric_columns(snap, exclude=(LOAN, KEY))}
-    snap_features.update({f"POS_FILTER_{n}": e
-                          for n, e in one_hot_sql(fit_one_hot(snap, [STATUS])).items()})
     extra = [("completed", F.sum("COMPLETED_FLAG"), "COMPLETED_COUNT", "SUM"),
              ("overdue", F.sum("OVERDUE_FLAG"), "OVERDUE_COUNT", "SUM")]
-    snap_part = rollup_long(snap, KEY, snap_features, ROLLUP_STATS, extra=extra)
+    snap_part = rollup_long(snap, KEY, snap_features, ROLLUP_STATS, extra=extra).unionByName(
+        rollup_categories(snap, KEY, fit_one_hot(snap, [STATUS]), "POS_FILTER_"))
     return stored(month_part.unionByName(snap_part), "pos-cash-rollup")
 
 

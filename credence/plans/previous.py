@@ -10,8 +10,7 @@ from credence.functions.columns import (category_cross, days_to_years_floor, fla
                                         missing_flag, safe_ratio)
 from credence.operators.aggregate import ROLLUP_STATS, rollup_long
 from credence.operators.clean import PREVIOUS_SENTINELS, numeric_columns, null_sentinels, string_columns
-from credence.functions.sql import ident
-from credence.operators.encode import fit_one_hot, one_hot_long, one_hot_sql
+from credence.operators.encode import fit_one_hot, one_hot_long, rollup_categories
 from credence.session import stored
 from credence.sources.tables import read_table
 
@@ -75,13 +74,6 @@ def one_hot_encode_previous(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_hot_long(df, [LOAN], vocab)
 
 
-def wide_feature_map(df: DataFrame):
-    """Numeric, derived and one-hot features of earlier applications."""
-    numeric = {c: ident(c) for c in numeric_columns(df, exclude=(LOAN, KEY))}
-    vocab = fit_one_hot(df, string_columns(df))
-    return numeric, vocab
-
-
 DERIVED = ["APP_CREDIT_PERC", "RATIO_DOWN_PAYMENT_TO_CREDIT", "RATIO_CREDIT_TO_GOODS",
            "RATIO_ANNUITY_TO_CREDIT", "RATIO_CREDIT_TO_ANNUITY", "AMT_DIFF_PERCENT",
            "ANNUITY_PAYMENT_PRODUCT", "DAYS_DECISION_YEAR", "CONTRACT_CLIENT_TYPE",
@@ -97,14 +89,13 @@ def previous_wide_rollup(spark: SparkSession, base_dir: str, every_ratio: bool =
     df = derive_previous_features(loaded)
     if not every_ratio:
         df = df.select(*loaded.columns, *[c for c in DERIVED if c not in loaded.columns])
-    numeric, vocab = wide_feature_map(df)
-    features = dict(numeric)
-    features.update(one_hot_sql(vocab))
     extra = []
     for i, (label, status) in enumerate(STATUSES.items()):
         latest = F.max_by((F.col(STATUS) == F.lit(status)).cast("int"), F.col(LOAN))
         extra.append((f"latest{i}", F.coalesce(latest, F.lit(0)), f"PREV_LASTEST_{label}", "LAST"))
-    return stored(rollup_long(df, KEY, features, ROLLUP_STATS, extra=extra), "previous-rollup")
+    numbers = rollup_long(df, KEY, numeric_columns(df, exclude=(LOAN, KEY)), ROLLUP_STATS, extra=extra)
+    categories = rollup_categories(df, KEY, fit_one_hot(df, string_columns(df)))
+    return stored(numbers.unionByName(categories), "previous-rollup")
 
 
 def previous_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

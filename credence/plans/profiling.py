@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.operators import profile
-from credence.operators.clean import narrowing_plan, numeric_columns, sanitize_name, string_columns
+from credence.operators.clean import narrowing_plan, numeric_columns, string_columns
 from credence.operators.quantiles import exact_quantiles
 from credence.plans.pos_cash import load_pos, snapshot_flags, snapshots
 from credence.session import stored
@@ -210,7 +210,3 @@ def approx_distinct_categories(spark: SparkSession, base_dir: str, small: int =
         else:
             rows.append((c, int(est[c]), 0))
     return spark.createDataFrame(rows, "column_name string, distinct_estimate bigint, exact_small int")
-
-
-def clean_feature_name(name: str) -> str:
-    return sanitize_name(name)
