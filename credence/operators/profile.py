@@ -27,34 +27,21 @@ def unpivot_values(df: DataFrame, columns, ids=(), name="column_name", value="x"
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Type, non-null, null and infinite counts of each column.
-
-    Each row becomes one (column, present, infinite) triple per column and a
-    grouped sum counts them, so the plan stays small however wide the table.
-    """
-    structs = []
-    for f in df.schema.fields:
+    """Type, non-null, null and infinite counts of each column, by one aggregate
+    over the whole table."""
+    counts, lines = ["count(1) AS total"], []
+    for i, f in enumerate(df.schema.fields):
         c = ident(f.name)
-        inf = (f"CAST(abs({c}) = double('inf') AS INT)" if isinstance(f.dataType, FLOATING_TYPES)
-               else "0")
-        structs.append(named_struct({"column_name": literal(f.name),
-                                     "nn": f"CAST({c} IS NOT NULL AS INT)",
-                                     "inf": f"coalesce({inf}, 0)"}))
-    long = df.selectExpr(inline_of(structs))
-    counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"),
-                                             F.sum("nn").alias("non_null"),
-                                             F.sum("inf").alias("infinite"))
-    types = df.sparkSession.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in df.schema.fields],
-        "column_name string, data_type string")
-    total = df.agg(F.count(F.lit(1)).alias("__rows"))
-    out = types.join(counts, "column_name", "left").crossJoin(total)
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", "data_type",
-                      F.col("__rows").alias("rows"),
-                      F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
-                      (F.col("__rows") - F.coalesce(F.col("non_null"), F.lit(0))).cast("long")
-                      .alias("nulls"),
-                      F.coalesce(F.col("infinite"), F.lit(0)).cast("long").alias("infinite"))
+        counts.append(f"count({c}) AS present{i}")
+        infinite = "0L"
+        if isinstance(f.dataType, FLOATING_TYPES):
+            infinite = f"infinite{i}"
+            counts.append(f"count_if(abs({c}) = double('inf')) AS {infinite}")
+        lines.append(named_struct({
+            "table_name": literal(table_name), "column_name": literal(f.name),
+            "data_type": literal(f.dataType.simpleString()), "rows": "total", "non_null": f"present{i}",
+            "nulls": f"total - present{i}", "infinite": infinite}))
+    return df.selectExpr(*counts).selectExpr(inline_of(lines))
 
 
 QUARTILES = [0.25, 0.5, 0.75]

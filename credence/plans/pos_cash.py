@@ -87,7 +87,7 @@ def pos_cash_applicant_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     dummies ('POS_'), of the same columns in latest snapshots
     ('POS_FILTER_'), and the counts of completed and overdue loans."""
     pos = load_pos(spark, base_dir)
-    monthly = derive_monthly_features(distinct_months(pos))
+    monthly = stored(derive_monthly_features(distinct_months(pos)), "pos-cash-months")
     features = {f"POS_{c}": ident(c) for c in numeric_columns(monthly, exclude=(LOAN, KEY))}
     month_part = rollup_long(monthly, KEY, features, ROLLUP_STATS).unionByName(
         rollup_categories(monthly, KEY, fit_one_hot(pos, [STATUS]), "POS_"))
