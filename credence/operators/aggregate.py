@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credence.functions.sql import ident, literal
-from credence.session import ensure_wide_codegen
 
 # Statistics of a rollup and their Spark aggregates.  VAR and STD are sample
 # statistics (null below two values); SUM of no values is 0.
@@ -63,7 +62,6 @@ def rollup_long(df: DataFrame, key: str, features, stats=ROLLUP_STATS,
     ``post`` maps each statistic before output (for example to null
     infinities).
     """
-    ensure_wide_codegen(df.sparkSession)
     items = list(features.items()) if isinstance(features, dict) else [(f, ident(f)) for f in features]
     names = [f for f, _ in items]
     args = ", ".join(f"{i}, CAST({e} AS DOUBLE)" for i, (_, e) in enumerate(items))

@@ -45,16 +45,6 @@ def build_session(master: str | None = None, app_name: str = "credence",
     return builder.getOrCreate()
 
 
-WIDE_CODEGEN_FIELDS = 4000
-
-
-def ensure_wide_codegen(spark: SparkSession) -> None:
-    """Raise the code-generation field cap for wide feature projections."""
-    current = int(spark.conf.get("spark.sql.codegen.maxFields", "100"))
-    if current < WIDE_CODEGEN_FIELDS:
-        spark.conf.set("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
-
-
 class default_codegen:
     """Within the block, whole-stage code generation keeps Spark's default
     field cap, so a matrix of many hundreds of columns is projected by split
@@ -111,12 +101,30 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders of the tables that ``stored`` has written in this process.
+_stored_paths: list[str] = []
+
+
 def stored(df, purpose: str):
     """Write a table to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and the table
-    is computed once however often it is used.
+    is computed once however often it is used.  ``remove_stored`` deletes it.
     """
     path = run_folder(df.sparkSession, purpose)
+    _stored_paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_stored(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has stored so far.
+
+    Call it once the results that read them are written; returns the number of
+    tables.  Other files in the shared folder stay.
+    """
+    removed = 0
+    while _stored_paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stored_paths.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from credence.plans import filters, modeling, profiling, scoring, training
+from credence.session import remove_stored, stored
 from credence.sources.schemas import RAW_TABLES
 from tests.test_model import _newton
 
@@ -139,3 +140,58 @@ def test_training_keeps_the_telling_features_of_a_matrix(spark, tmp_path, monkey
     present = np.array([i % 50 != 7 for i in range(300, 400)])
     assert (np.argsort(scored[LABEL][present]).to_numpy() == np.argsort(tells[300:][present])).all()
     assert any("gini_" in name for name in os.listdir(tmp_path))
+
+
+def test_matrix_has_a_column_for_every_feature(spark, sf01, tmp_path):
+    """The features are made up; two of their names clash once cleaned."""
+    train, test = _read(sf01, "application_train"), _read(sf01, "application_test")
+    one, two = int(train[KEY][0]), int(test[KEY][0])
+    long = spark.createDataFrame([(one, "a b", 1.0), (one, "A:B", 2.0), (two, "plain", 3.0), (-5, "plain", 4.0)],
+                                 f"{KEY} long, feature string, value double")
+    got = training._wide_matrix(spark, sf01, long, str(tmp_path)).toPandas().set_index(KEY)
+    assert sorted(got.index) == sorted([*train[KEY], *test[KEY]])
+    features = got.drop(columns=LABEL)
+    assert features.shape[1] == 3 and len({c.lower() for c in features}) == 3
+    assert sorted(features.loc[one].dropna()) == [1.0, 2.0] and list(features.loc[two].dropna()) == [3.0]
+    assert features.notna().sum().sum() == 3
+
+
+def test_cross_validation_equals_newton_fits(spark, sf01):
+    got = modeling.logistic_cross_validation(spark, sf01).toPandas().set_index("fold")
+    folds = scoring.stratified_folds(spark, sf01).toPandas().set_index(KEY)["fold"]
+    _, _, matrix, kept = modeling._labelled_matrix(spark, sf01)
+    frame = matrix.toPandas().set_index(KEY)
+    x, y, fold = frame[kept].to_numpy(float), frame[LABEL].to_numpy(float), folds.reindex(frame.index).to_numpy()
+    aucs = []
+    for held in range(5):
+        label = y[fold != held]
+        weights = np.where(label == 1, len(label) / (2 * label.sum()), len(label) / (2 * (label == 0).sum()))
+        theta = _newton(x[fold != held], label, weights, modeling.C)
+        score, truth = x[fold == held] @ theta[:-1], y[fold == held]
+        above = score[truth == 1][:, None] - score[truth == 0][None, :]
+        aucs.append(((above > 0) + 0.5 * (above == 0)).mean())
+    assert got["auc"][list(range(5))].to_list() == pytest.approx(aucs, abs=1e-6)
+    assert got["auc"][-1] == pytest.approx(np.mean(aucs), abs=1e-6)
+
+
+def test_boosted_trees_rank_the_features(spark, sf01, monkeypatch):
+    fit = modeling.M.boosted_model
+    monkeypatch.setattr(modeling.M, "boosted_model", lambda *a, **k: fit(*a, **{**k, "rounds": 3}))
+    shares = modeling.boosted_importance_selection(spark, sf01).toPandas()
+    assert shares["importance"].sum() == pytest.approx(1) and (shares["importance"] >= 0).all()
+    assert (shares["kept"] == (shares["importance"] >= 0.001)).all()
+    splits = modeling.split_count_selection(spark, sf01).toPandas()
+    assert (splits["kept"] == (splits["splits"] >= 2)).all()
+    wanted = splits.sort_values(["splits", "feature"], ascending=[False, True]).head(20)
+    got = modeling.top_features(spark, sf01).toPandas()
+    assert got["rank"].to_list() == list(range(1, 21)) and got["feature"].to_list() == wanted["feature"].to_list()
+
+
+def test_stored_tables_are_removed_and_others_stay(spark, tmp_path):
+    remove_stored(spark)
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    table = stored(spark.range(5), "numbers")
+    assert table.count() == 5
+    folder = table.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    assert remove_stored(spark) == 1 and not os.path.exists("/" + folder.lstrip("/"))
+    assert remove_stored(spark) == 0 and spark.read.parquet(str(tmp_path / "own")).count() == 3
