@@ -6,6 +6,7 @@ import pytest
 from credence.functions.sql import ident
 from credence.operators.aggregate import rollup_cells, rollup_rows, statistic_cells
 from credence.operators.optimal_binning import fit_optimal_bins, quantile_cuts
+from credence.plans import feature_jobs
 
 
 def test_arrays_and_single_values_give_the_same_bins(spark):
@@ -41,3 +42,19 @@ def test_rollup_keeps_one_row_per_key(spark):
     got = {(r["k"], r["stat"]): r["value"] for r in rollup_rows(packed, "k", cells).collect()}
     assert [got[1, s] for s in ("MIN", "MAX", "MEAN", "VAR", "SUM")] == pytest.approx([2, 4, 3, 2, 6])
     assert [got[2, s] for s in ("MIN", "MEAN", "SUM")] == [None, None, 0] and got[3, "MAX"] is None
+
+
+def test_woe_of_packed_values_equals_that_of_single_values(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, int(v > 0.6), [None if i % 9 == 0 else float(v)], [None if i % 8 == 0 else "it's" if v > 0.5 else "b"])
+            for i, v in enumerate(draw.random(500))]
+    packed = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, cells array<double>, texts array<string>")
+    found = feature_jobs.Candidates(feature_jobs.feature_rows(packed, ["n"], "x"), packed, ["n"], ["t"])
+    bins = feature_jobs.fit_bins(found, 20, False)
+    columns = feature_jobs.woe_columns(found, bins, 0.05)
+    assert list(columns) == ["n_BINNED", "t_BINNED"]
+    got = {r["SK_ID_CURR"]: r["cells"] for r in feature_jobs.packed_columns(packed, columns).collect()}
+    single = feature_jobs.apply_numeric_woe(found.numbers, bins, 0.05).collect()
+    assert {r["SK_ID_CURR"]: r["woe"] for r in single} == {i: cells[0] for i, cells in got.items()}
+    woe = {c: r["woe"] for r in bins.where("feature = 't' AND bin >= 0").collect() for c in r["categories"]}
+    assert all(got[i][1] == (0.05 if t[0] is None else woe[t[0]]) for i, _, _, t in rows)
