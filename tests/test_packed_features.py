@@ -6,7 +6,7 @@ import pytest
 from credence.functions.sql import ident
 from credence.operators.aggregate import rollup_cells, rollup_rows, statistic_cells
 from credence.operators.optimal_binning import fit_optimal_bins, quantile_cuts
-from credence.plans import feature_jobs
+from credence.plans import feature_jobs, training
 
 
 def test_arrays_and_single_values_give_the_same_bins(spark):
@@ -58,3 +58,11 @@ def test_woe_of_packed_values_equals_that_of_single_values(spark):
     assert {r["SK_ID_CURR"]: r["woe"] for r in single} == {i: cells[0] for i, cells in got.items()}
     woe = {c: r["woe"] for r in bins.where("feature = 't' AND bin >= 0").collect() for c in r["categories"]}
     assert all(got[i][1] == (0.05 if t[0] is None else woe[t[0]]) for i, _, _, t in rows)
+
+
+def test_matrix_joins_packed_tables(spark, sf01, tmp_path):
+    one = training.applicants(spark, sf01, with_label=True).select("SK_ID_CURR").first()[0]
+    tables = [(spark.createDataFrame([(one, [float(t), None])], "SK_ID_CURR long, cells array<double>"), [f"a{t}", f"b{t}"])
+              for t in range(2)]
+    got = training._joined_matrix(spark, sf01, tables, str(tmp_path)).where(f"SK_ID_CURR = {one}").first()
+    assert [got[name] for name in ("a0", "b0", "a1", "b1")] == [0.0, None, 1.0, None]
