@@ -1,5 +1,7 @@
 """Features held in one array per applicant, and bins fitted from them."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 
@@ -60,6 +62,43 @@ def test_woe_of_packed_values_equals_that_of_single_values(spark):
     assert all(got[i][1] == (0.05 if t[0] is None else woe[t[0]]) for i, _, _, t in rows)
 
 
+def test_values_at_bounds_take_the_next_bin(spark):
+    packed = spark.createDataFrame([(1, [1.0]), (2, [0.5]), (3, [None]), (4, [float("inf")]), (5, [float("nan")])],
+                                   "SK_ID_CURR long, cells array<double>")
+    columns = {"raw": feature_jobs.Cell("cells", 0), "filled": feature_jobs.Cell("cells", 0, 9.0),
+               "woe": feature_jobs.Cell("cells", 0, 0.05, np.array([-1.0, 2.0]), np.array([1.0, np.inf]))}
+    got = {r["SK_ID_CURR"]: r["cells"] for r in feature_jobs.packed_columns(packed, columns).collect()}
+    assert got[1] == [1.0, 1.0, 2.0] and got[2] == [0.5, 0.5, -1.0] and got[3] == [None, 9.0, 0.05]
+    assert got[4][2] == got[5][2] == 0.0 and np.isnan(got[5][:2]).all()
+
+
+def test_plan_of_woe_values_does_not_grow_with_features(spark):
+    def plan(count):
+        names = [f"f{i}" for i in range(count)]
+        packed = spark.range(4).selectExpr("id AS SK_ID_CURR", f"array_repeat(CAST(id AS DOUBLE), {count}) AS cells")
+        bins = spark.createDataFrame([(name, b, upper, woe) for name in names for b, upper, woe in
+                                      ((0, 2.0, -0.5), (1, float("inf"), 0.5))], "feature string, bin int, upper double, woe double")
+        columns = feature_jobs.woe_columns(feature_jobs.Candidates(packed, packed, names, []), bins, 0.05)
+        rows = feature_jobs.feature_rows(feature_jobs.packed_columns(packed, columns), columns)
+        assert rows.agg({"value": "sum"}).first()[0] == 0 and rows.count() == 4 * count
+        return len(rows.select("value")._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan(300) < 1.2 * plan(3)
+
+
+def test_feature_jobs_run_side_by_side(spark):
+    before = spark.conf.get("spark.sql.codegen.maxFields", None)
+    together = Barrier(2)
+
+    def run(source):
+        together.wait(timeout=60)
+        return source, spark.range(3).count()
+
+    got = feature_jobs.each_source(spark, run)
+    assert got == {source: (source, 3) for source in feature_jobs.JOB_SPECS}
+    assert spark.conf.get("spark.sql.codegen.maxFields", None) == before
+
+
 def test_matrix_joins_packed_tables(spark, sf01, tmp_path):
     one = training.applicants(spark, sf01, with_label=True).select("SK_ID_CURR").first()[0]
     tables = [(spark.createDataFrame([(one, [float(t), None])], "SK_ID_CURR long, cells array<double>"), [f"a{t}", f"b{t}"])
