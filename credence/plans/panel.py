@@ -11,6 +11,17 @@ from credence.sources.tables import read_table
 
 KEY, MONTH, CREDIT, LOAN = "SK_ID_CURR", "MONTHS_BALANCE", "SK_ID_BUREAU", "SK_ID_PREV"
 ARREARS = ["1", "2", "3", "4", "5"]
+#: Rows among which a task looks for repeated ones; bounds its memory.
+TASK_ROWS = 500_000
+
+
+def distinct_months(rows: DataFrame, owner: str) -> DataFrame:
+    """One row per ``owner`` (a credit, loan or card) and month.
+
+    A larger table gets more tasks, not larger ones.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, -(-rows.count() // TASK_ROWS)), owner).dropDuplicates([owner, MONTH])
 
 
 def applicant_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,14 +33,13 @@ def applicant_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     by rows, so a gap is skipped.  Rows delivered again count once.
     """
     owners = read_table(spark, base_dir, "bureau", [CREDIT, KEY]).dropDuplicates([CREDIT])
-    credits = (read_table(spark, base_dir, "bureau_balance").dropDuplicates([CREDIT, MONTH]).join(owners, CREDIT)
+    credits = (distinct_months(read_table(spark, base_dir, "bureau_balance"), CREDIT).join(owners, CREDIT)
                .select(KEY, MONTH, F.lit(1).alias("outside_credits"),
                        F.coalesce(F.col("STATUS").isin(ARREARS), F.lit(False)).cast("int").alias("outside_arrears")))
-    loans = (read_table(spark, base_dir, "pos_cash_balance", [LOAN, KEY, MONTH, "SK_DPD"]).dropDuplicates([LOAN, MONTH])
+    loans = (distinct_months(read_table(spark, base_dir, "pos_cash_balance", [LOAN, KEY, MONTH, "SK_DPD"]), LOAN)
              .select(KEY, MONTH, F.lit(1).alias("pos_loans"), F.col("SK_DPD").alias("dpd")))
-    cards = (read_table(spark, base_dir, "credit_card_balance",
-                        [LOAN, KEY, MONTH, "SK_DPD", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL"])
-             .dropDuplicates([LOAN, MONTH])
+    cards = (distinct_months(read_table(spark, base_dir, "credit_card_balance",
+                                        [LOAN, KEY, MONTH, "SK_DPD", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL"]), LOAN)
              .select(KEY, MONTH, F.lit(1).alias("cards"), F.col("SK_DPD").alias("dpd"), "AMT_BALANCE",
                      "AMT_CREDIT_LIMIT_ACTUAL"))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (credits, loans, cards))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from credence.plans import filters, modeling, profiling, scoring, training
+from credence.plans import filters, modeling, panel, profiling, scoring, training
 from credence.session import remove_stored, stored
 from credence.sources.schemas import RAW_TABLES
 from tests.test_model import _newton
@@ -195,3 +195,10 @@ def test_stored_tables_are_removed_and_others_stay(spark, tmp_path):
     folder = table.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
     assert remove_stored(spark) == 1 and not os.path.exists("/" + folder.lstrip("/"))
     assert remove_stored(spark) == 0 and spark.read.parquet(str(tmp_path / "own")).count() == 3
+
+
+def test_longer_histories_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(panel, "TASK_ROWS", 100)
+    rows = spark.range(4000).selectExpr("id % 1000 AS SK_ID_PREV", "CAST(id % 2 AS INT) AS MONTHS_BALANCE")
+    found = panel.distinct_months(rows, "SK_ID_PREV")
+    assert found.count() == 1000 and found.rdd.getNumPartitions() == 40
